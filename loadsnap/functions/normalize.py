@@ -40,7 +40,7 @@ def travel_direction(c: str | Column) -> Column:
 
 def date_from_id(c: str | Column) -> Column:
     """Read a ``yyyyMMdd`` integer as a date; NULL when it is not a valid calendar day."""
-    return F.try_to_date(F.lpad(col_of(c).cast("string"), 8, "0"), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.lpad(col_of(c).cast("string"), 8, "0"), "yyyyMMdd")
 
 
 def id_from_date(c: str | Column) -> Column:
