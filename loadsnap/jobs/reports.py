@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsnap.plans import master_reports, sales_reports
+from loadsnap.plans import kpis, master_reports, pricing, promotions, sales_reports, stock
 from loadsnap.plans.current import current
 from loadsnap.sources.tables import TableSource
 
@@ -91,3 +91,72 @@ def promotion_performance(spark: SparkSession, input_root: str) -> DataFrame:
 
 def market_price_spread(spark: SparkSession, input_root: str) -> DataFrame:
     return master_reports.market_price_spread(snapshot(spark, input_root, "product_market_price"))
+
+
+def region_monthly_kpis(spark: SparkSession, input_root: str) -> DataFrame:
+    names = ("sales", "location", "passenger", "employee_count", "location_area")
+    return kpis.region_monthly_kpis(*(snapshot(spark, input_root, e) for e in names))
+
+
+def sales_per_passenger(spark: SparkSession, input_root: str) -> DataFrame:
+    return kpis.sales_per_passenger(
+        snapshot(spark, input_root, "sales"),
+        snapshot(spark, input_root, "location"),
+        snapshot(spark, input_root, "passenger"),
+    )
+
+
+def sales_per_square_metre(spark: SparkSession, input_root: str) -> DataFrame:
+    return kpis.sales_per_square_metre(
+        snapshot(spark, input_root, "sales"),
+        snapshot(spark, input_root, "location"),
+        snapshot(spark, input_root, "location_area"),
+    )
+
+
+def sales_per_employee(spark: SparkSession, input_root: str) -> DataFrame:
+    return kpis.sales_per_employee(
+        snapshot(spark, input_root, "sales"),
+        snapshot(spark, input_root, "location"),
+        snapshot(spark, input_root, "employee_count"),
+    )
+
+
+def sales_per_cash_register(spark: SparkSession, input_root: str) -> DataFrame:
+    return kpis.sales_per_cash_register(
+        snapshot(spark, input_root, "sales"), snapshot(spark, input_root, "cash_register_count")
+    )
+
+
+def implied_stock_receipts(spark: SparkSession, input_root: str) -> DataFrame:
+    return stock.implied_stock_receipts(snapshot(spark, input_root, "inventory"), snapshot(spark, input_root, "sales"))
+
+
+def stock_cover_days(spark: SparkSession, input_root: str) -> DataFrame:
+    return stock.stock_cover_days(snapshot(spark, input_root, "inventory"), snapshot(spark, input_root, "sales"))
+
+
+def stockout_days(spark: SparkSession, input_root: str) -> DataFrame:
+    return stock.stockout_days(snapshot(spark, input_root, "inventory"), snapshot(spark, input_root, "sales"))
+
+
+def price_on_sales_date(spark: SparkSession, input_root: str) -> DataFrame:
+    return pricing.price_on_sales_date(snapshot(spark, input_root, "sales"), snapshot(spark, input_root, "price"))
+
+
+def price_change_history(spark: SparkSession, input_root: str) -> DataFrame:
+    return pricing.price_change_history(snapshot(spark, input_root, "price"))
+
+
+def price_vs_market_price(spark: SparkSession, input_root: str) -> DataFrame:
+    return pricing.price_vs_market_price(
+        snapshot(spark, input_root, "product_market_price"), snapshot(spark, input_root, "price")
+    )
+
+
+def price_period_islands(spark: SparkSession, input_root: str) -> DataFrame:
+    return pricing.price_period_islands(snapshot(spark, input_root, "price"))
+
+
+def promotion_uplift(spark: SparkSession, input_root: str) -> DataFrame:
+    return promotions.promotion_uplift(snapshot(spark, input_root, "promotion"), snapshot(spark, input_root, "sales"))

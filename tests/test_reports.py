@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loadsnap.jobs import reports as jobs
-from loadsnap.plans import master_reports, sales_reports
+from loadsnap.plans import kpis, master_reports, pricing, promotions, sales_reports, stock
 
 CASES = [
     ("daily_sales_by_location", sales_reports.DAILY_SALES_BY_LOCATION_SQL),
@@ -26,6 +26,19 @@ CASES = [
     ("currency_code_normalization_report", master_reports.CURRENCY_CODE_NORMALIZATION_REPORT_SQL),
     ("promotion_performance", master_reports.PROMOTION_PERFORMANCE_SQL),
     ("market_price_spread", master_reports.MARKET_PRICE_SPREAD_SQL),
+    ("region_monthly_kpis", kpis.REGION_MONTHLY_KPIS_SQL),
+    ("sales_per_passenger", kpis.SALES_PER_PASSENGER_SQL),
+    ("sales_per_square_metre", kpis.SALES_PER_SQUARE_METRE_SQL),
+    ("sales_per_employee", kpis.SALES_PER_EMPLOYEE_SQL),
+    ("sales_per_cash_register", kpis.SALES_PER_CASH_REGISTER_SQL),
+    ("implied_stock_receipts", stock.IMPLIED_STOCK_RECEIPTS_SQL),
+    ("stock_cover_days", stock.STOCK_COVER_DAYS_SQL),
+    ("stockout_days", stock.STOCKOUT_DAYS_SQL),
+    ("price_on_sales_date", pricing.PRICE_ON_SALES_DATE_SQL),
+    ("price_change_history", pricing.PRICE_CHANGE_HISTORY_SQL),
+    ("price_vs_market_price", pricing.PRICE_VS_MARKET_PRICE_SQL),
+    ("price_period_islands", pricing.PRICE_PERIOD_ISLANDS_SQL),
+    ("promotion_uplift", promotions.PROMOTION_UPLIFT_SQL),
 ]
 
 
