@@ -102,11 +102,16 @@ class StagedFile:
     target: str
 
 
-def stage_single_file(df: DataFrame, target: str) -> StagedFile:
+def staging_folder(target: str) -> str:
+    """A new, unique staging folder name next to ``target``."""
+    parent = target.rstrip("/").rsplit("/", 1)[0]
+    return f"{parent}/_staging-{uuid.uuid4().hex[:12]}"
+
+
+def stage_single_file(df: DataFrame, target: str, staging: str | None = None) -> StagedFile:
     """Write ``df`` as exactly one Parquet file into a fresh staging folder next to ``target``."""
     spark = df.sparkSession
-    parent = target.rstrip("/").rsplit("/", 1)[0]
-    staging = f"{parent}/_staging-{uuid.uuid4().hex[:12]}"
+    staging = staging or staging_folder(target)
     df.repartition(1).write.mode("errorifexists").parquet(staging)
     parts = [f for f in list_files(spark, staging, recursive=False) if f.rsplit("/", 1)[-1].startswith("part-")]
     if len(parts) != 1:
