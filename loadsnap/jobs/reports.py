@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsnap.plans import kpis, master_reports, pricing, promotions, sales_reports, stock
+from loadsnap.plans import approx, forecast, kpis, master_reports, pricing, promotions, sales_reports, segments, stock
 from loadsnap.plans.current import current
 from loadsnap.sources.tables import TableSource
 
@@ -160,3 +160,31 @@ def price_period_islands(spark: SparkSession, input_root: str) -> DataFrame:
 
 def promotion_uplift(spark: SparkSession, input_root: str) -> DataFrame:
     return promotions.promotion_uplift(snapshot(spark, input_root, "promotion"), snapshot(spark, input_root, "sales"))
+
+
+def approx_distinct_products_per_location(spark: SparkSession, input_root: str) -> DataFrame:
+    return approx.approx_distinct_products_per_location(snapshot(spark, input_root, "sales"))
+
+
+def approx_sales_quantity_quantiles(spark: SparkSession, input_root: str) -> DataFrame:
+    return approx.approx_sales_quantity_quantiles(
+        snapshot(spark, input_root, "sales"), snapshot(spark, input_root, "product")
+    )
+
+
+def approx_heavy_hitter_products(spark: SparkSession, input_root: str) -> DataFrame:
+    return approx.approx_heavy_hitter_products(snapshot(spark, input_root, "sales"))
+
+
+def weekly_demand_forecast(spark: SparkSession, input_root: str, cutoff: str | None = None) -> DataFrame:
+    """Four-week forecast; without ``cutoff`` the last four weeks of the data are forecast."""
+    return forecast.weekly_demand_forecast(snapshot(spark, input_root, "sales"), cutoff)
+
+
+def store_clustering(spark: SparkSession, input_root: str, k: int = segments.SEGMENTS) -> DataFrame:
+    return segments.store_clustering(
+        snapshot(spark, input_root, "sales"),
+        snapshot(spark, input_root, "product"),
+        snapshot(spark, input_root, "location"),
+        k,
+    )

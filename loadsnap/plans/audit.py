@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadsnap.plans import current as _current_sql
 from loadsnap.plans.entities import ENTITIES, EntitySpec
 
 
@@ -295,3 +296,17 @@ FROM k JOIN m
  AND k.load_date IS NOT DISTINCT FROM m.newest
 WHERE k.n >= 2
 """
+
+
+def _orphan_sql(entity: str, column: str, parent: str, key: str) -> str:
+    child = getattr(_current_sql, f"{entity.upper()}_CURRENT_SQL")
+    master = getattr(_current_sql, f"{parent.upper()}_CURRENT_SQL")
+    return (
+        f"SELECT '{entity}' AS entity, '{column}' AS column_name, '{parent}' AS referenced_entity, "
+        f"count(*) AS orphan_rows, count(DISTINCT v) AS orphan_values FROM "
+        f"(SELECT {column} AS v FROM ({child}) c WHERE {column} IS NOT NULL) c "
+        f"WHERE NOT EXISTS (SELECT 1 FROM ({master}) p WHERE p.{key} = c.v)"
+    )
+
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join(_orphan_sql(*ref) for ref in REFERENCES)

@@ -231,3 +231,12 @@ FROM kept
 
 
 PRODUCT_HISTORY_SQL = _scd2_sql("input_product", "product_code", PRODUCT.payload)
+
+SALES_VERSION_RANK_SQL = """
+SELECT *, row_number() OVER (
+    PARTITION BY product_code, location_code, sales_date
+    ORDER BY load_date DESC NULLS LAST, sales_quantity DESC NULLS LAST,
+             sales_quantity_unit DESC NULLS LAST, sales_revenue DESC NULLS LAST,
+             purchase_amount DESC NULLS LAST, currency_code DESC NULLS LAST)::INTEGER AS version_rank
+FROM input_sales
+"""

@@ -26,19 +26,7 @@ def test_column_profile(spark, sf_dir, duck):
 
 
 def test_referential_integrity(spark, sf_dir, duck):
-    from loadsnap.plans import current as cur
-
-    sql = []
-    for entity, column, parent, key in audit.REFERENCES:
-        child_sql = getattr(cur, f"{entity.upper()}_CURRENT_SQL")
-        parent_sql = getattr(cur, f"{parent.upper()}_CURRENT_SQL")
-        sql.append(
-            f"SELECT '{entity}' AS entity, '{column}' AS column_name, '{parent}' AS referenced_entity, "
-            f"count(*) AS orphan_rows, count(DISTINCT v) AS orphan_values FROM "
-            f"(SELECT {column} AS v FROM ({child_sql}) WHERE {column} IS NOT NULL) c "
-            f"WHERE NOT EXISTS (SELECT 1 FROM ({parent_sql}) p WHERE p.{key} = c.v)"
-        )
-    assert_same_rows(jobs.referential_integrity_report(spark, sf_dir), duck, " UNION ALL ".join(sql))
+    assert_same_rows(jobs.referential_integrity_report(spark, sf_dir), duck, audit.REFERENTIAL_INTEGRITY_REPORT_SQL)
 
 
 def test_sales_quarantine_routes_every_row_once(spark, odd_dir, scratch_dir):

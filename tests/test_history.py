@@ -39,6 +39,7 @@ def test_sales_version_rank(spark, sf_dir, duck):
     stats = df.groupBy(*keys).agg(F.count("*").alias("n"), F.max("version_rank").alias("mx"),
                                   F.count_distinct("version_rank").alias("d"), F.min("version_rank").alias("mn"))
     assert stats.where("n != mx OR n != d OR mn != 1").count() == 0
+    assert_same_rows(df, duck, history.SALES_VERSION_RANK_SQL)
     top = df.where("version_rank = 1").drop("version_rank", "load_date")
     assert top.exceptAll(current_jobs.sales_current(spark, sf_dir)).count() == 0
 
