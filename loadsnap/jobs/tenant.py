@@ -55,7 +55,7 @@ def refresh_tenant(
     prefix: str = "input_",
     entities: Iterable[str] | None = None,
     single_file: bool = True,
-    workers: int = 4,
+    workers: int = 12,
 ) -> DataFrame:
     """Refresh every snapshot of one tenant; returns (entity, input_rows, current_rows)."""
     names = list(entities or ENTITIES)

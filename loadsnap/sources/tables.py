@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadsnap.plans.entities import ENTITIES, EntitySpec
 
@@ -38,8 +39,8 @@ class TableSource:
     def read(self, entity: str) -> DataFrame:
         """The whole load history of one entity (SRC-1)."""
         if self.database is not None:
-            return read_table(self.spark, self.database, entity, self.prefix)
-        return self.spark.read.parquet(self.path(entity))
+            return rebalance_small_scan(read_table(self.spark, self.database, entity, self.prefix))
+        return rebalance_small_scan(self.spark.read.parquet(self.path(entity)))
 
     def history(self, spec: EntitySpec | str) -> DataFrame:
         """The entity's history under its snapshot column names, with the version column."""
@@ -50,6 +51,21 @@ class TableSource:
         return {e: self.read(e) for e in (entities or ENTITIES)}
 
 
+def rebalance_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A small table stored as one Parquet row group is read by a single task, which would then
+    also run every map-side step (partial aggregation, partial top-1 sort) alone. Such a scan
+    is hash-partitioned on a hash of the whole row: a deterministic expression, so a retried
+    task sends every row to the same partition and filters still reach the scan. Large inputs
+    already yield at least that many partitions and are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+
+
 def read_table(spark: SparkSession, database: str, entity: str, prefix: str = "input_") -> DataFrame:
     """Read ``<database>.<prefix><entity>`` from the session catalog in full."""
     return spark.read.table(f"{database}.{prefix}{entity}")

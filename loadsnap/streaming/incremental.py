@@ -68,7 +68,7 @@ def refresh_incremental(
     output_root: str,
     state_root: str,
     checkpoint_root: str,
-    workers: int = 4,
+    workers: int = 12,
 ) -> DataFrame:
     """Fold new files of every entity (``sources`` maps entity to its file folder)."""
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:

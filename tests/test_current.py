@@ -41,9 +41,24 @@ def test_snapshot_written_and_read_back(spark, sf_dir, scratch_dir):
 
 
 def test_plan_has_partial_group_limit_and_one_exchange(spark, sf_dir):
-    df = jobs.sales_current(spark, sf_dir)
+    df = plans.sales_current(spark.read.parquet(f"{sf_dir}/input_sales.parquet"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") >= 2
     assert "Partial" in plan
     assert plan.count("Exchange") == 1
     assert "Python" not in plan
+
+
+def test_key_filter_reaches_the_scan(spark, sf_dir):
+    df = plans.sales_current(spark.read.parquet(f"{sf_dir}/input_sales.parquet")).where("location_code = 'LC0001'")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(location_code), EqualTo(location_code,LC0001)]" in plan
+
+
+def test_small_scans_are_rebalanced_and_large_ones_are_not(spark, sf_dir):
+    from loadsnap.sources.tables import rebalance_small_scan
+
+    small = spark.read.parquet(f"{sf_dir}/input_sales.parquet")
+    assert rebalance_small_scan(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert rebalance_small_scan(wide) is wide
