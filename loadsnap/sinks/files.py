@@ -84,7 +84,7 @@ def rename_over(spark: SparkSession, src: str, dst: str) -> None:
 
 
 def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the folder ``path`` with the rows of ``df`` as Parquet (SNK-1).
+    """Replace the folder ``path`` with the rows of ``df`` as Parquet.
 
     Written in parallel, one file per task; an empty input still leaves a readable file with
     the schema.
@@ -129,7 +129,7 @@ def publish_staged(spark: SparkSession, staged: Sequence[StagedFile]) -> None:
 
 
 def export_single_file(df: DataFrame, target: str) -> None:
-    """Publish ``df`` as exactly one Parquet file named ``target`` (SNK-2).
+    """Publish ``df`` as exactly one Parquet file named ``target``.
 
     The earlier file stays in place until the new one is completely written.
     """

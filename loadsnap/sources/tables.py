@@ -37,7 +37,7 @@ class TableSource:
         return f"{self.root}/{self.prefix}{entity}.parquet"
 
     def read(self, entity: str) -> DataFrame:
-        """The whole load history of one entity (SRC-1)."""
+        """The whole load history of one entity."""
         if self.database is not None:
             return rebalance_small_scan(read_table(self.spark, self.database, entity, self.prefix))
         return rebalance_small_scan(self.spark.read.parquet(self.path(entity)))
