@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadsnap.plans import audit
 from loadsnap.plans.current import current
 from loadsnap.plans.entities import ENTITIES, SALES
+from loadsnap.session import work_dir
 from loadsnap.sinks.files import write_snapshot
 from loadsnap.sources.tables import TableSource
 
@@ -33,13 +34,12 @@ def referential_integrity_report(spark: SparkSession, input_root: str) -> DataFr
 def sales_quarantine(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
     """Quarantined sales rows with their reason.
 
-    With ``output_root`` the valid rows are written unchanged to ``<root>/sales/clean/`` and the
-    quarantined rows with their reason to ``<root>/sales/quarantine/``.
+    The valid rows are written unchanged to ``<root>/sales/clean/`` and the quarantined rows
+    with their reason to ``<root>/sales/quarantine/`` (``root`` defaults to a new folder under
+    the session's shared checkpoint folder); the quarantined rows are returned.
     """
     valid, quarantined = audit.split_quarantine(TableSource(spark, input_root).read("sales"), SALES)
-    if output_root is None:
-        return quarantined
-    root = output_root.rstrip("/")
+    root = (output_root or work_dir(spark, "quarantine")).rstrip("/")
     write_snapshot(valid, f"{root}/sales/clean")
     write_snapshot(quarantined, f"{root}/sales/quarantine")
     return spark.read.parquet(f"{root}/sales/quarantine")

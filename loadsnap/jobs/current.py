@@ -1,8 +1,9 @@
-"""Runnable snapshot jobs: read one entity's load history, compute and optionally write it.
+"""Runnable snapshot jobs: read one entity's load history, compute the snapshot and write it.
 
-Each job takes the input root holding ``input_<entity>.parquet``. With ``output_root`` the
-snapshot replaces ``<output_root>/<entity>/<entity>_current/`` and the written rows are
-returned (read back, so nothing is computed twice); without it the lazy snapshot is returned.
+Each job takes the input root holding ``input_<entity>.parquet``. The snapshot replaces
+``<output_root>/<entity>/<entity>_current/`` (a new folder under the session's shared
+checkpoint folder when no root is given) and the written rows are returned, read back so
+nothing is computed twice. For a lazy snapshot to build on, use ``plans.current``.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsnap.plans.current import current
+from loadsnap.session import work_dir
 from loadsnap.sinks.files import write_snapshot
 from loadsnap.sources.tables import TableSource
 
@@ -24,9 +26,7 @@ def published_path(output_root: str, entity: str) -> str:
 
 def run_snapshot(spark: SparkSession, input_root: str, entity: str, output_root: str | None = None) -> DataFrame:
     snapshot = current(TableSource(spark, input_root).read(entity), entity)
-    if output_root is None:
-        return snapshot
-    path = snapshot_path(output_root, entity)
+    path = snapshot_path(output_root or work_dir(spark, "snapshots"), entity)
     write_snapshot(snapshot, path)
     return spark.read.parquet(path)
 

@@ -88,3 +88,37 @@ def latest_per_key(
 def newest_version_per_key(df: DataFrame, keys: Sequence[str], version: str = "load_date") -> DataFrame:
     """Greatest version per key, NULL only when every version of the key is NULL."""
     return df.groupBy(*keys).agg(F.max(version).alias(version))
+
+
+def rank_versions_split(
+    df: DataFrame,
+    keys: Sequence[str],
+    version: str = "load_date",
+    tiebreak: Sequence[str] | None = None,
+    rank_col: str = RANK_COLUMN,
+) -> DataFrame:
+    """``rank_versions`` for keys with very many versions: the same ranks, spread by load.
+
+    Counting rows per (key, load) is a partial aggregation; the running count of newer loads
+    per key is a window over that small aggregate (one row per load of a key); each row's
+    rank is then that offset plus its ``row_number`` within its own (key, load) group. A key
+    holding a large share of all rows is thus ranked by as many tasks as it has loads,
+    instead of by one. Rows, keys and the load are matched through one non-NULL struct, so
+    NULL key parts and NULL loads join like values and the join and the final window share
+    one hash partitioning.
+    """
+    group = F.struct(*[F.col(k) for k in keys], F.col(version)).alias("_key_load")
+    grouped = df.withColumn("_key_load", group)
+    counts = grouped.groupBy("_key_load", *keys, version).agg(F.count(F.lit(1)).alias("_n"))
+    newer_first = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.select("_key_load", F.coalesce(F.sum("_n").over(newer_first), F.lit(0)).alias("_offset"))
+    order = version_order(df, keys, version, tiebreak)[1:]
+    within = Window.partitionBy("_key_load").orderBy(*order) if order else Window.partitionBy("_key_load").orderBy(
+        F.lit(1)
+    )
+    ranked = grouped.join(offsets, "_key_load").withColumn(
+        rank_col, (F.col("_offset") + F.row_number().over(within)).cast("int")
+    )
+    return ranked.drop("_key_load", "_offset")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadsnap.functions.normalize import null_safe_equal
 from loadsnap.operators.history import changes, validity_intervals
-from loadsnap.operators.latest import latest_per_key, rank_versions
+from loadsnap.operators.latest import latest_per_key, rank_versions_split
 from loadsnap.plans.entities import LOCATION, PRODUCT, SALES
 
 SALES_COMPARED = ("sales_quantity", "sales_quantity_unit", "sales_revenue", "purchase_amount", "currency_code")
@@ -46,7 +46,7 @@ def location_history(history: DataFrame) -> DataFrame:
 
 def sales_version_rank(history: DataFrame) -> DataFrame:
     """Every sales row with its version rank within its key, newest first (1..n)."""
-    ranked = rank_versions(history, list(SALES.keys), rank_col="version_rank")
+    ranked = rank_versions_split(history, list(SALES.keys), rank_col="version_rank")
     return ranked.select(*history.columns, F.col("version_rank").cast("int"))
 
 

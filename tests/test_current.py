@@ -36,8 +36,17 @@ def test_snapshot_matches_sql(spark, sf_dir, duck, entity, sql):
 def test_snapshot_written_and_read_back(spark, sf_dir, scratch_dir):
     first = jobs.sales_current(spark, sf_dir, output_root=scratch_dir).count()
     again = jobs.sales_current(spark, sf_dir, output_root=scratch_dir)
-    assert first == again.count() == jobs.sales_current(spark, sf_dir).count()
-    assert sorted(again.columns) == sorted(ENTITIES["sales"].columns)
+    assert first == again.count() == plans.sales_current(spark.read.parquet(f"{sf_dir}/input_sales.parquet")).count()
+    assert tuple(again.columns) == ENTITIES["sales"].columns
+
+
+def test_empty_snapshot_keeps_its_schema(spark, sf_dir, scratch_dir):
+    from loadsnap.sinks.files import write_snapshot
+
+    empty = plans.sales_current(spark.read.parquet(f"{sf_dir}/input_sales.parquet").where("1 = 0"))
+    write_snapshot(empty, f"{scratch_dir}/sales/sales_current")
+    back = spark.read.parquet(f"{scratch_dir}/sales/sales_current")
+    assert back.count() == 0 and back.schema.simpleString() == empty.schema.simpleString()
 
 
 def test_plan_has_partial_group_limit_and_one_exchange(spark, sf_dir):
