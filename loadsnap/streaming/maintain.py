@@ -9,10 +9,13 @@ watermark, because a load of any age may still win for a key:
   result equals the batch snapshot whatever the batching or arrival order;
 * counts are plain per-group counts.
 
-The aggregation runs in complete mode and ``foreachBatch`` derives the published table from
-the full state, writing it as a new batch-numbered version (``VersionedOutput``). Progress and
-state live in the checkpoint folder: a restart resumes after the last committed batch and a
-replayed batch rewrites nothing. ``trigger(availableNow=True)`` processes every file present
+Keyed outputs (snapshots, the negative-stock set, the daily sales report) run in update
+mode: each batch receives only the keys whose newest version changed and rewrites only the
+output partitions (months of the dated key part) those keys fall in
+(``PartitionedVersions``). Small global outputs (per-load counts, comment metrics) run in
+complete mode and are written whole as batch-numbered versions (``VersionedOutput``).
+Progress and state live in the checkpoint folder: a restart resumes after the last committed
+batch and a replayed batch rewrites nothing. ``trigger(availableNow=True)`` processes every file present
 at start and stops, which suits scheduled runs; the same code runs continuously with a
 processing-time trigger.
 """
@@ -21,13 +24,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadsnap.plans.current import INVENTORY_CURRENT_SQL
+from loadsnap.functions.normalize import month_id
 from loadsnap.plans.entities import ENTITIES, EntitySpec
 from loadsnap.plans.sales_reports import daily_sales_by_location
+from loadsnap.streaming.partitioned import PartitionedVersions, part_of
 from loadsnap.streaming.versions import VersionedOutput
 
 NEWEST = "_newest"
@@ -93,6 +98,42 @@ def _result(output: VersionedOutput, empty: Callable[[], DataFrame]) -> DataFram
     return df if df is not None else empty()
 
 
+# Month of the dated key part, so a batch rewrites only the months its changed keys fall in.
+# Entities without a dated key part are small master tables kept as one partition.
+MONTH_OF_KEY = {
+    "sales": lambda: month_id("sales_date"),
+    "inventory": lambda: F.floor(F.col("date_id") / 100),
+    "promotion": lambda: month_id("receipt_date"),
+    "product_market_price": lambda: F.floor(F.col("TarihID") / 100),
+    "passenger": lambda: F.floor(F.col("tarihid") / 100),
+    "price": lambda: F.floor(F.col("start_date_id") / 100),
+    "employee_count": lambda: F.col("AyId"),
+}
+
+
+def key_partition(entity: str) -> Column:
+    return MONTH_OF_KEY[entity]() if entity in MONTH_OF_KEY else F.lit(0)
+
+
+def run_update(aggregated: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Run an update-mode aggregation to the end of the available input.
+
+    Each batch hands ``handle`` only the groups whose aggregate changed in that batch.
+    """
+    query = (
+        aggregated.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def _snapshot_schema(spark: SparkSession, source: str, spec: EntitySpec):
+    return unpack(newest_per_key(spark.read.parquet(source), spec), spec).schema
+
+
 def maintain_current(
     spark: SparkSession,
     entity: str,
@@ -100,43 +141,70 @@ def maintain_current(
     output_root: str,
     checkpoint: str,
     max_files: int | None = None,
+    keep: Column | None = None,
 ) -> DataFrame:
-    """Keep ``<output_root>`` equal to the entity's current snapshot over all files so far."""
+    """Keep ``<output_root>`` equal to the entity's current snapshot over all files so far.
+
+    ``keep`` optionally restricts the published rows (a changed key whose new row fails it
+    leaves the output).
+    """
     spec = ENTITIES[entity]
-    stream = parquet_stream(spark, source, max_files=max_files)
-    output = VersionedOutput(spark, output_root)
-    run_complete(newest_per_key(stream, spec), lambda b: unpack(b, spec), output, checkpoint)
-    return _result(output, lambda: unpack(newest_per_key(spark.read.parquet(source), spec), spec).limit(0))
+    table = PartitionedVersions(spark, output_root, _snapshot_schema(spark, source, spec))
+    partition = key_partition(entity)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if table.has(batch_id):
+            return
+        changed = unpack(batch, spec).persist()
+        try:
+            table.merge(changed, batch_id, spec.keys, partition, keep)
+        finally:
+            changed.unpersist()
+
+    run_update(newest_per_key(parquet_stream(spark, source, max_files=max_files), spec), handle, checkpoint)
+    return table.read()
 
 
 def maintain_daily_sales_by_location(
     spark: SparkSession, source: str, output_root: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    """Daily store revenue per currency over current sales; restatements replace their old rows."""
+    """Daily store revenue per currency over current sales; restatements replace their old rows.
+
+    The sales snapshot is kept month-partitioned under ``<root>/snapshot``; each batch
+    recomputes the daily report only for the months its changed keys fall in.
+    """
     spec = ENTITIES["sales"]
-    stream = parquet_stream(spark, source, max_files=max_files)
-    output = VersionedOutput(spark, output_root)
-    run_complete(
-        newest_per_key(stream, spec), lambda b: daily_sales_by_location(unpack(b, spec)), output, checkpoint
-    )
-    return _result(
-        output, lambda: daily_sales_by_location(unpack(newest_per_key(spark.read.parquet(source), spec), spec)).limit(0)
-    )
+    root = output_root.rstrip("/")
+    schema = _snapshot_schema(spark, source, spec)
+    snapshot = PartitionedVersions(spark, f"{root}/snapshot", schema)
+    report_schema = daily_sales_by_location(spark.createDataFrame([], schema)).schema
+    report = PartitionedVersions(spark, f"{root}/daily", report_schema)
+    partition = key_partition("sales")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if report.has(batch_id):
+            return
+        changed = unpack(batch, spec).persist()
+        try:
+            touched = [r[0] for r in changed.select(part_of(partition)).distinct().collect()]
+            if not snapshot.has(batch_id):
+                snapshot.merge(changed, batch_id, spec.keys, partition)
+            rows = snapshot.read(touched)
+            report.replace(batch_id, touched, daily_sales_by_location(rows), partition)
+        finally:
+            changed.unpersist()
+
+    run_update(newest_per_key(parquet_stream(spark, source, max_files=max_files), spec), handle, checkpoint)
+    return report.read()
 
 
 def maintain_negative_stock(
     spark: SparkSession, source: str, output_root: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Current inventory positions whose stock is zero or negative."""
-    spec = ENTITIES["inventory"]
-    stream = parquet_stream(spark, source, max_files=max_files)
-    output = VersionedOutput(spark, output_root)
-
-    def negative(batch: DataFrame) -> DataFrame:
-        return unpack(batch, spec).where(F.col("stock_quantity") <= 0)
-
-    run_complete(newest_per_key(stream, spec), negative, output, checkpoint)
-    return _result(output, lambda: unpack(newest_per_key(spark.read.parquet(source), spec), spec).limit(0))
+    return maintain_current(
+        spark, "inventory", source, output_root, checkpoint, max_files, keep=F.col("stock_quantity") <= 0
+    )
 
 
 def load_counts(state: DataFrame, version: str = "load_date") -> DataFrame:

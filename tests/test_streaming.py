@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from loadsnap.plans.entities import ENTITIES
 from loadsnap.sinks.files import list_files, rename_over
 from loadsnap.streaming import maintain
 from loadsnap.streaming.incremental import refresh_incremental
+from loadsnap.streaming.partitioned import PartitionedVersions
 from loadsnap.streaming.versions import VersionedOutput
 
 
@@ -42,13 +45,39 @@ def test_sales_stream_equals_snapshot_across_restart(spark, small_dir, scratch_d
     _arrive(spark, files[2:], src)
     result = maintain.maintain_current(spark, "sales", src, out, ck, max_files=1)
     _same(result, current_jobs.sales_current(spark, small_dir))
-    versions = VersionedOutput(spark, out).complete_versions()
+    table = PartitionedVersions(spark, out, result.schema)
+    manifests = table.manifests()
     # A run without new files changes nothing.
     again = maintain.maintain_current(spark, "sales", src, out, ck, max_files=1)
-    assert VersionedOutput(spark, out).complete_versions() == versions
+    assert table.manifests() == manifests
     _same(again, result)
 
 
+def test_batches_rewrite_only_touched_months(spark, scratch_dir):
+    # Made-up sales rows: the second file restates one key of January only.
+    cols = (
+        "product_code string, location_code string, sales_date date, sales_quantity double, "
+        "sales_quantity_unit string, sales_revenue decimal(18,4), purchase_amount decimal(18,4), "
+        "currency_code string, load_date timestamp_ntz"
+    )
+
+    def row(day, qty, load):
+        return ("U1", "LC1", dt.date(2024, 1 if day < 32 else 2, (day - 1) % 31 + 1), qty, "ADET",
+                Decimal("1.0000"), None, "TRY", dt.datetime(2024, 3, load))
+
+    src, out, ck = f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    spark.createDataFrame([row(5, 1.0, 1), row(40, 2.0, 1)], cols).coalesce(1).write.parquet(f"{src}/a")
+    maintain.maintain_current(spark, "sales", f"{src}/*", out, ck)
+    spark.createDataFrame([row(5, 7.0, 2)], cols).coalesce(1).write.parquet(f"{src}/b")
+    result = maintain.maintain_current(spark, "sales", f"{src}/*", out, ck)
+    assert sorted(r["sales_quantity"] for r in result.collect()) == [2.0, 7.0]
+    table = PartitionedVersions(spark, out, result.schema)
+    first, second = table.manifests()[-2:]
+    parts = table.current()
+    assert f"batch={second:012d}" in parts["202401"]
+    assert f"batch={first:012d}" in parts["202402"]
+
+
 def test_replayed_batch_is_skipped(spark, small_dir, scratch_dir):
     out = VersionedOutput(spark, f"{scratch_dir}/out")
     df = spark.read.parquet(f"{small_dir}/input_location_area.parquet")
