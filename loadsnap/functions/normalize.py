@@ -77,11 +77,6 @@ def change_ratio(current: str | Column, previous: str | Column) -> Column:
     return ratio(current, previous) - F.lit(1.0)
 
 
-def money_sum(c: str | Column) -> Column:
-    """Exact sum of a decimal(18,4) money column, typed decimal(28,4)."""
-    return F.sum(col_of(c)).cast("decimal(28,4)")
-
-
 def null_safe_equal(left: list[Column], right: list[Column]) -> Column:
     """AND of ``l <=> r`` over column pairs (NULL equals NULL)."""
     cond = F.lit(True)

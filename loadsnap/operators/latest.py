@@ -85,11 +85,6 @@ def latest_per_key(
     return project(keep_newest(rank_versions(df, keys, version, tiebreak)), columns)
 
 
-def newest_version_per_key(df: DataFrame, keys: Sequence[str], version: str = "load_date") -> DataFrame:
-    """Greatest version per key, NULL only when every version of the key is NULL."""
-    return df.groupBy(*keys).agg(F.max(version).alias(version))
-
-
 def rank_versions_split(
     df: DataFrame,
     keys: Sequence[str],

@@ -2,13 +2,12 @@
 
 ``build_session`` gives the settings the jobs are tuned for: adaptive execution (runtime
 partition coalescing, skew-join splitting, size-checked broadcast conversion), UTC session
-time and no UI. ``work_dir`` returns the shared folder the cluster names in
+time, a disk-backed streaming state store and no UI. ``work_dir`` returns the shared folder the cluster names in
 ``spark.checkpoint.dir``; it is used for lineage cuts and for staging published files.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -21,6 +20,11 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.compression.codec": "zstd",
+    # Streaming state (one row per key of a snapshot) can exceed executor memory; RocksDB
+    # keeps it on local disk and checkpoints it to the shared checkpoint folder.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
@@ -59,14 +63,3 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def ensure_local_parent(path: str) -> None:
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if path.startswith("/"):
-        os.makedirs(os.path.dirname(path.rstrip("/")) or "/", exist_ok=True)

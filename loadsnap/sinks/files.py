@@ -63,6 +63,28 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> list
     return sorted(out)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Whole content of a small text file (a manifest), read on the driver."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return str(_jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file under a temporary name next to ``path``, then rename it over."""
+    fs, p = _fs(spark, path)
+    tmp = _path(spark, f"{path.rsplit('/', 1)[0]}/.tmp-{uuid.uuid4().hex[:12]}")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    rename_over(spark, str(tmp.toString()), path)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the same run (staging, superseded versions)."""
     fs, p = _fs(spark, path)

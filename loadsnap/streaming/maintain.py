@@ -9,11 +9,11 @@ watermark, because a load of any age may still win for a key:
   result equals the batch snapshot whatever the batching or arrival order;
 * counts are plain per-group counts.
 
-Keyed outputs (snapshots, the negative-stock set, the daily sales report) run in update
-mode: each batch receives only the keys whose newest version changed and rewrites only the
-output partitions (months of the dated key part) those keys fall in
-(``PartitionedVersions``). Small global outputs (per-load counts, comment metrics) run in
-complete mode and are written whole as batch-numbered versions (``VersionedOutput``).
+Keyed outputs (snapshots, the negative-stock set, the daily sales report, per-load counts)
+run in update mode: each batch receives only the groups whose aggregate changed and rewrites
+only the output partitions (months of the dated key part, or load months) they fall in
+(``PartitionedVersions``). The one-row comment metrics run in complete mode over per-author
+state and are written whole as batch-numbered versions (``VersionedOutput``).
 Progress and state live in the checkpoint folder: a restart resumes after the last committed
 batch and a replayed batch rewrites nothing. ``trigger(availableNow=True)`` processes every file present
 at start and stops, which suits scheduled runs; the same code runs continuously with a
@@ -216,16 +216,38 @@ def load_counts(state: DataFrame, version: str = "load_date") -> DataFrame:
 def maintain_sales_load_counts(
     spark: SparkSession, source: str, output_root: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    """Rows and distinct keys delivered per load, over all sales files so far."""
+    """Rows and distinct keys delivered per load, over all sales files so far.
+
+    The state holds a row count per (load, key). Each batch merges its changed (load, key)
+    counts into a table partitioned by load month under ``<root>/pairs`` and recounts only the
+    loads it touched into ``<root>/counts``.
+    """
     spec = ENTITIES["sales"]
-    stream = spec.conform(parquet_stream(spark, source, max_files=max_files))
-    per_key_load = stream.groupBy(spec.version, *spec.keys).agg(F.count(F.lit(1)).alias(ROWS))
-    output = VersionedOutput(spark, output_root)
-    run_complete(per_key_load, load_counts, output, checkpoint)
-    empty = spec.conform(spark.read.parquet(source)).groupBy(spec.version, *spec.keys).agg(
-        F.count(F.lit(1)).alias(ROWS)
-    )
-    return _result(output, lambda: load_counts(empty).limit(0))
+    root = output_root.rstrip("/")
+    pair_keys = [spec.version, *spec.keys]
+
+    def per_pair(df: DataFrame) -> DataFrame:
+        return spec.conform(df).groupBy(*pair_keys).agg(F.count(F.lit(1)).alias(ROWS))
+
+    pair_schema = per_pair(spark.read.parquet(source)).schema
+    pairs = PartitionedVersions(spark, f"{root}/pairs", pair_schema)
+    counts = PartitionedVersions(spark, f"{root}/counts", load_counts(spark.createDataFrame([], pair_schema)).schema)
+    partition = F.date_format(spec.version, "yyyyMM")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if counts.has(batch_id):
+            return
+        changed = batch.persist()
+        try:
+            touched = [r[0] for r in changed.select(part_of(partition)).distinct().collect()]
+            if not pairs.has(batch_id):
+                pairs.merge(changed, batch_id, pair_keys, partition)
+            counts.replace(batch_id, touched, load_counts(pairs.read(touched)), partition)
+        finally:
+            changed.unpersist()
+
+    run_update(per_pair(parquet_stream(spark, source, max_files=max_files)), handle, checkpoint)
+    return counts.read()
 
 
 def comment_totals(per_author: DataFrame) -> DataFrame:

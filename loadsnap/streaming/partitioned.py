@@ -20,7 +20,6 @@ fails before its manifest leaves the previous manifest in force.
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadsnap.functions.normalize import null_safe_equal
-from loadsnap.sinks.files import exists, list_names, remove_own, rename_over
+from loadsnap.sinks.files import exists, list_names, read_text, write_text_atomically
 
 PART = "output_part"
 NULL_PART = "none"
@@ -58,8 +57,7 @@ class PartitionedVersions:
         ids = [i for i in self.manifests() if before is None or i < before]
         if not ids:
             return {}
-        text = self.spark.read.text(self._manifest_path(ids[-1]), wholetext=True).first()
-        return json.loads(text[0]) if text else {}
+        return json.loads(read_text(self.spark, self._manifest_path(ids[-1])))
 
     def read(self, parts: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
         manifest = self.current(before)
@@ -69,20 +67,16 @@ class PartitionedVersions:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write_manifest(self, batch_id: int, parts: dict[str, str]) -> None:
-        tmp = f"{self.root}/manifest/_tmp-{uuid.uuid4().hex[:12]}"
-        body = self.spark.createDataFrame([(json.dumps(parts, sort_keys=True),)], "value string")
-        body.coalesce(1).write.text(tmp)
-        data = [n for n in list_names(self.spark, tmp) if n.startswith("part-")]
-        rename_over(self.spark, f"{tmp}/{data[0]}", self._manifest_path(batch_id))
-        remove_own(self.spark, tmp)
+        write_text_atomically(self.spark, self._manifest_path(batch_id), json.dumps(parts, sort_keys=True))
 
     def replace(self, batch_id: int, touched: Sequence[str], rows: DataFrame, partition: Column) -> None:
         """Make ``rows`` the whole content of the ``touched`` partitions as of ``batch_id``."""
         previous = self.current(before=batch_id)
         out = f"{self.root}/data/batch={batch_id:012d}"
-        rows.select(*self.schema.fieldNames(), part_of(partition).alias(PART)).write.mode("overwrite").partitionBy(
-            PART
-        ).parquet(out)
+        tagged = rows.select(*self.schema.fieldNames(), part_of(partition).alias(PART))
+        # Rebalancing on the partition lets adaptive execution write one file for a small
+        # partition and split a large one over several tasks.
+        tagged.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(out)
         written = {n.split("=", 1)[1] for n in list_names(self.spark, out) if n.startswith(f"{PART}=")}
         parts = dict(previous)
         for p in touched:
