@@ -36,12 +36,13 @@ class EntitySpec:
     def conform(self, history: DataFrame, keep_version: bool = True) -> DataFrame:
         """Select the spec's columns from a history under their output names."""
         by_lower = {c.lower(): c for c in history.columns}
+        names = list(self.columns) + ([self.version] if keep_version else [])
         out = []
-        for name in self.columns:
-            src = self.sources.get(name, name)
-            out.append(F.col(f"`{by_lower[src.lower()]}`").alias(name))
-        if keep_version:
-            out.append(F.col(f"`{by_lower[self.version.lower()]}`").alias(self.version))
+        for name in names:
+            found = by_lower[self.sources.get(name, name).lower()]
+            # Alias only real renames: identical subplans then stay identical wherever they
+            # occur in a plan, so Spark can share their exchanges.
+            out.append(F.col(f"`{found}`") if found == name else F.col(f"`{found}`").alias(name))
         return history.select(*out)
 
 
