@@ -45,7 +45,9 @@ class VersionedOutput:
         """Write ``df`` as version ``batch_id`` unless that version is already complete."""
         if self.is_complete(batch_id):
             return False
-        df.write.mode("overwrite").parquet(self.path(batch_id))
+        # A complete-mode batch has one partition per state-store partition however small the
+        # state is; rebalancing lets adaptive execution merge small ones and split large ones.
+        df.hint("rebalance").write.mode("overwrite").parquet(self.path(batch_id))
         self._written.append(batch_id)
         for old in self._written[:-KEEP_OWN_VERSIONS]:
             remove_own(self.spark, self.path(old))
