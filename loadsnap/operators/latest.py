@@ -92,28 +92,33 @@ def rank_versions_split(
     tiebreak: Sequence[str] | None = None,
     rank_col: str = RANK_COLUMN,
 ) -> DataFrame:
-    """``rank_versions`` for keys with very many versions: the same ranks, spread by load.
-
-    Counting rows per (key, load) is a partial aggregation; the running count of newer loads
-    per key is a window over that small aggregate (one row per load of a key); each row's
-    rank is then that offset plus its ``row_number`` within its own (key, load) group. A key
-    holding a large share of all rows is thus ranked by as many tasks as it has loads,
-    instead of by one. Rows, keys and the load are matched through one non-NULL struct, so
-    NULL key parts and NULL loads join like values and the join and the final window share
-    one hash partitioning.
+    """``rank_versions`` for keys with very many rows: the same ranks, spread over tasks.
+
+    * Exact copies are interchangeable, so rows are first collapsed to distinct rows with a
+      copy count (a partial aggregation, which shrinks a group of copies map-side).
+    * Copies per (key, load) are summed, and each load's offset -- the rows of newer loads of
+      the key -- is a window over that small aggregate (one row per load of a key).
+    * Within a (key, load), distinct rows take consecutive rank ranges in tie-break order;
+      each range is then expanded back into one row per copy.
+
+    A key with many loads is ranked by as many tasks as it has loads, and a group of copies
+    is carried as one row until the final expansion. Rows, keys and loads are matched through
+    one non-NULL struct, so NULL key parts and NULL loads join like values and the join and
+    the per-(key, load) window share one hash partitioning.
     """
-    group = F.struct(*[F.col(k) for k in keys], F.col(version)).alias("_key_load")
-    grouped = df.withColumn("_key_load", group)
-    counts = grouped.groupBy("_key_load", *keys, version).agg(F.count(F.lit(1)).alias("_n"))
+    columns = df.columns
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    grouped = distinct.withColumn("_key_load", F.struct(*[F.col(k) for k in keys], F.col(version)))
+    per_load = grouped.groupBy("_key_load", *keys, version).agg(F.sum("_copies").alias("_n"))
     newer_first = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.select("_key_load", F.coalesce(F.sum("_n").over(newer_first), F.lit(0)).alias("_offset"))
-    order = version_order(df, keys, version, tiebreak)[1:]
-    within = Window.partitionBy("_key_load").orderBy(*order) if order else Window.partitionBy("_key_load").orderBy(
-        F.lit(1)
+    offsets = per_load.select("_key_load", F.coalesce(F.sum("_n").over(newer_first), F.lit(0)).alias("_offset"))
+    order = version_order(df, keys, version, tiebreak)[1:] or [F.lit(1)]
+    before = Window.partitionBy("_key_load").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = grouped.join(offsets, "_key_load").withColumn(
+        "_first", F.col("_offset") + F.coalesce(F.sum("_copies").over(before), F.lit(0)) + 1
     )
-    ranked = grouped.join(offsets, "_key_load").withColumn(
-        rank_col, (F.col("_offset") + F.row_number().over(within)).cast("int")
-    )
-    return ranked.drop("_key_load", "_offset")
+    ranks = F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)
+    expanded = ranged.select(*columns, F.explode(ranks).alias(rank_col))
+    return expanded.withColumn(rank_col, F.col(rank_col).cast("int"))
