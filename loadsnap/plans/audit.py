@@ -12,6 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from loadsnap.plans import current as _current_sql
 from loadsnap.plans.entities import ENTITIES, EntitySpec
@@ -98,34 +99,39 @@ def load_quality_report(histories: Mapping[str, DataFrame]) -> DataFrame:
     return _union([quality(df, ENTITIES[e]) for e, df in histories.items()])
 
 
+def _as_text(field: StructField) -> Column:
+    """A column's values as text, one text per value: floats are normalised first so that
+    -0.0 and 0.0 count as one value (NaN already has one text)."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        c = c + F.lit(0.0)
+    return c.cast("string")
+
+
 def profile(table: DataFrame, entity: str) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values of every column of one raw table.
 
-    One aggregate: Spark expands each row once per distinct-counted column and aggregates
-    partially before the shuffle, so the cost is one pass and one exchange per table.
+    Each row is unpivoted into narrow (column, value-as-text) pairs and counted per pair with
+    partial aggregation before the shuffle, so frequent values (a big store, NULLs) collapse
+    map-side; a second small aggregation per column gives the three figures.
     """
-    cols = table.columns
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(f"n{i}"))
-        aggs.append(F.count_distinct(F.col(f"`{c}`")).alias(f"d{i}"))
-    wide = table.agg(*aggs)
-    per_column = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"n{i}").alias("null_values"),
-                F.col(f"d{i}").alias("distinct_values"),
-            )
-            for i, c in enumerate(cols)
-        ]
+    pairs = F.array(
+        *[F.struct(F.lit(i).alias("i"), _as_text(f).alias("v")) for i, f in enumerate(table.schema.fields)]
+    )
+    per_value = table.select(F.explode(pairs).alias("p")).groupBy("p.i", "p.v").agg(F.count(F.lit(1)).alias("n"))
+    per_column = per_value.groupBy("i").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_values"),
+        F.count("v").alias("distinct_values"),
     )
-    return wide.select(F.lit(entity).alias("entity"), "rows", F.explode(per_column).alias("p")).select(
-        "entity",
-        "p.column_name",
-        "rows",
-        F.col("p.null_values").cast("long").alias("null_values"),
-        F.col("p.distinct_values").cast("long").alias("distinct_values"),
+    # One row per column even for an empty table: the column list anchors the result.
+    listed = table.sparkSession.createDataFrame(list(enumerate(table.columns)), "i int, column_name string")
+    return listed.join(per_column, "i", "left").select(
+        F.lit(entity).alias("entity"),
+        "column_name",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("null_values", F.lit(0)).cast("long").alias("null_values"),
+        F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
     )
 
 

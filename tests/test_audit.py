@@ -44,3 +44,10 @@ def test_sales_quarantine_sql(spark, sf_dir, duck):
 
 def test_sales_tied_keys(spark, sf_dir, duck):
     assert_same_rows(jobs.sales_tied_keys(spark, sf_dir), duck, audit.SALES_TIED_KEYS_SQL)
+
+
+def test_profile_of_an_empty_table(spark, sf_dir):
+    empty = spark.read.parquet(f"{sf_dir}/input_location_area.parquet").where("1 = 0")
+    rows = audit.profile(empty, "location_area").collect()
+    assert sorted(r["column_name"] for r in rows) == sorted(empty.columns)
+    assert all(r["rows"] == 0 and r["null_values"] == 0 and r["distinct_values"] == 0 for r in rows)
