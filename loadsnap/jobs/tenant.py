@@ -33,6 +33,9 @@ from loadsnap.sinks.files import (
 )
 from loadsnap.sources.tables import TableSource, register_views
 
+# Inputs of a tenant that are exposed to SQL but have no known key and get no snapshot.
+EXTRA_VIEWS = ("price_location",)
+
 REFRESH_SCHEMA = StructType(
     [
         StructField("entity", StringType(), False),
@@ -56,11 +59,17 @@ def refresh_tenant(
     entities: Iterable[str] | None = None,
     single_file: bool = True,
     workers: int = 12,
+    extra_views: Iterable[str] = EXTRA_VIEWS,
 ) -> DataFrame:
-    """Refresh every snapshot of one tenant; returns (entity, input_rows, current_rows)."""
+    """Refresh every snapshot of one tenant; returns (entity, input_rows, current_rows).
+
+    ``extra_views`` names further inputs exposed to SQL as ``vw_<name>`` when they exist,
+    without a snapshot of their own.
+    """
     names = list(entities or ENTITIES)
     source = TableSource(spark, root=input_root, database=database, prefix=prefix)
     register_views(source.read_all(names))
+    register_views({e: source.read(e) for e in extra_views if source.exists(e)})
     root = output_root.rstrip("/")
 
     def write(entity: str) -> tuple[str, int, int]:

@@ -50,6 +50,13 @@ class TableSource:
     def read_all(self, entities: Iterable[str] | None = None) -> dict[str, DataFrame]:
         return {e: self.read(e) for e in (entities or ENTITIES)}
 
+    def exists(self, entity: str) -> bool:
+        if self.database is not None:
+            return self.spark.catalog.tableExists(f"{self.database}.{self.prefix}{entity}")
+        from loadsnap.sinks.files import exists
+
+        return exists(self.spark, self.path(entity))
+
 
 def rebalance_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has task slots.

@@ -67,3 +67,16 @@ def test_catalog_source(spark, small_dir):
     spark.sql(f"CREATE TABLE IF NOT EXISTS tenant_a.input_supplier USING parquet LOCATION '{path}'")
     df = TableSource(spark, database="tenant_a").read("supplier")
     assert df.count() == spark.read.parquet(path).count()
+
+
+def test_extra_inputs_are_exposed_as_views(spark, small_dir, scratch_dir):
+    import shutil
+
+    inputs = f"{scratch_dir}/inputs"
+    shutil.copytree(small_dir, inputs, ignore=shutil.ignore_patterns("input_sales*", "documents*", "pages*"))
+    # Made-up price-location table: only its presence as a view is checked.
+    spark.createDataFrame([(1234567890123, "Merkez")], "FiyatLokasyonID long, name string").write.parquet(
+        f"{inputs}/input_price_location.parquet"
+    )
+    refresh_tenant(spark, f"{scratch_dir}/out", input_root=inputs, entities=["location"])
+    assert spark.sql("SELECT count(*) FROM vw_price_location").first()[0] == 1
