@@ -77,7 +77,8 @@ def test_sales_are_aggregated_before_the_product_join(spark, sf_dir):
     assert "HashAggregate" in below
 
 
-def test_reports_use_no_python_udfs(spark, sf_dir):
+def test_reports_use_no_python_udfs_and_no_pair_joins(spark, sf_dir):
     for name, _ in CASES:
         plan = _plan(getattr(jobs, name)(spark, sf_dir))
-        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+        for operator in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert operator not in plan, (name, operator)
