@@ -58,8 +58,8 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    root = os.path.dirname(data_root()) if not os.path.isdir(f"{data_root()}/odd") else data_root()
-    return f"{root}/odd"
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    return f"{data_root()}/odd"
 
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
