@@ -33,6 +33,14 @@ def test_snapshot_matches_sql(spark, sf_dir, duck, entity, sql):
     assert_same_rows(df, duck, sql)
 
 
+@pytest.mark.parametrize("entity,sql", CASES, ids=[c[0] for c in CASES])
+def test_snapshot_matches_sql_on_odd_tables(spark, odd_dir, entity, sql):
+    from tests.conftest import duck_for
+
+    df = plans.current(spark.read.parquet(f"{odd_dir}/input_{entity}.parquet"), entity)
+    assert_same_rows(df, duck_for(odd_dir), sql)
+
+
 def test_snapshot_written_and_read_back(spark, sf_dir, scratch_dir):
     first = jobs.sales_current(spark, sf_dir, output_root=scratch_dir).count()
     again = jobs.sales_current(spark, sf_dir, output_root=scratch_dir)
