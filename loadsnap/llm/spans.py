@@ -50,13 +50,13 @@ def ends(gaps: Column, matches: Column) -> Column:
     return F.slice(totals, 2, F.size(matches))
 
 
-def _accepted(i: int, pattern: Pattern) -> Column:
+def _accepted(i: int, pattern: Pattern, rank: int) -> Column:
     spans = F.zip_with(
         F.col(f"_ends_{i}"),
         F.coalesce(F.col(f"_found_{i}"), F.array().cast("array<string>")),
         lambda end, match: F.struct(
             (end - F.length(match)).alias("start"),
-            F.lit(i).alias("rank"),
+            F.lit(rank).alias("rank"),
             end.alias("end"),
             F.lit(pattern.kind).alias("kind"),
             match.alias("match"),
@@ -65,7 +65,9 @@ def _accepted(i: int, pattern: Pattern) -> Column:
     return F.filter(spans, lambda s: pattern.accept(s["match"])) if pattern.accept else spans
 
 
-def find_spans(df: DataFrame, text: str, patterns: Sequence[Pattern], out: str = "spans") -> DataFrame:
+def find_spans(
+    df: DataFrame, text: str, patterns: Sequence[Pattern], out: str = "spans", first_rank: int = 0
+) -> DataFrame:
     """Add ``out``: all accepted matches in ``text`` by start, then in the order of ``patterns``.
 
     Matches of one kind are leftmost and do not overlap; a match that fails its test is
@@ -82,7 +84,7 @@ def find_spans(df: DataFrame, text: str, patterns: Sequence[Pattern], out: str =
             for i, p in enumerate(patterns)
         }
     )
-    lists = [_accepted(i, p) for i, p in enumerate(patterns)]
+    lists = [_accepted(i, p, first_rank + i) for i, p in enumerate(patterns)]
     merged = F.array_sort(F.concat(*lists)).cast(SPAN)
     return df.withColumn(out, merged).drop(*found, *[f"_ends_{i}" for i in range(len(patterns))])
 
