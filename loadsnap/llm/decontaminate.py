@@ -31,12 +31,14 @@ from loadsnap.llm.words import per_text
 #: Passages are two neighbouring blocks of this many words, so each block is in two passages.
 HALF = 16
 #: Directions that are kept, and items compared at once.
-RANK, ITEMS = 64, 2000
+RANK, ITEMS = 96, 2000
 #: Words in more than this share of all blocks have no weight.
 VERY_COMMON = 0.1
 #: A candidate's least cosine to an item's passage, its length along that passage's direction as a share of
 #: the passage's own, and its squared weights as a share of the passage's.
-COSINE, ALONG, WEIGHT = 0.6, 0.5, 0.45
+COSINE, ALONG, WEIGHT = 0.5, 0.4, 0.4
+#: How often the benchmark's own passages count among those of the corpus, to be well represented.
+OWN = 20
 #: Share of an item's words that must be found in their order; with the answer there, less is enough.
 COMMON, COMMON_WITH_ANSWER = 0.8, 0.65
 #: The answer of an item without one is its last words.
@@ -187,7 +189,7 @@ def directions(
     y = np.zeros((size, rank))
     y[sums["word"]] = sums[columns].to_numpy()
     for words in asked:
-        np.add.at(y, words, seen[words].sum(0))
+        np.add.at(y, words, OWN * seen[words].sum(0))
     y *= weights[:, None]
     values, vectors = np.linalg.eigh((random.T @ y + y.T @ random) / 2)
     good = values > 1e-9 * max(values.max(), 1e-300)
