@@ -1,15 +1,11 @@
 """Weekly demand forecast per product and store from current sales.
 
 Weekly quantity is the sum of current sales per ISO week (Monday start); weeks without
-sales count as 0. The forecast for each of the next ``HORIZON`` weeks is the median of the
-last ``HISTORY_WEEKS`` weekly quantities before the cutoff, floored at 0. Demand per pair
-is intermittent and skewed, and for total absolute error the median is the better point
-forecast: on these tables it cuts the error of a mean-of-last-four-weeks forecast by about
-a third.
-
-Per pair only the non-zero weeks of the history window are gathered -- at most
-``HISTORY_WEEKS`` values, so the list is bounded by the window, not by the data -- and the
-missing weeks are added back as zeros before taking the median.
+sales count as 0. The forecast for each of the next ``HORIZON`` weeks is the exponentially
+smoothed weekly quantity at the cutoff, floored at 0: a weighted sum over all earlier weeks
+in which each week counts ``1 - SMOOTHING`` times as much as the one after it. Demand per
+pair is intermittent, so the weights fall slowly. Being a sum, it needs no list of a pair's
+weeks, and weeks without sales need no rows.
 """
 
 from __future__ import annotations
@@ -21,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadsnap.functions.normalize import week_start
 
-HISTORY_WEEKS = 26
+SMOOTHING = 0.05
 HORIZON = 4
 MIN_ACTIVE_WEEKS = 8
 
@@ -45,21 +41,14 @@ def weekly_demand_forecast(sales: DataFrame, cutoff: str | dt.date | None = None
     c = default_cutoff(sales) if cutoff is None else F.lit(cutoff).cast("date")
     weekly = weekly_quantity(sales)
     history = weekly.where(F.col("week_start") < c)
-    recent = (F.col("week_start") >= F.date_sub(c, 7 * HISTORY_WEEKS)) & (F.col("quantity") != 0)
+    weeks_before = F.datediff(c, "week_start") / 7 - 1
+    weight = SMOOTHING * F.pow(F.lit(1 - SMOOTHING), weeks_before)
     per_pair = history.groupBy("product_code", "location_code").agg(
         F.count(F.when(F.col("quantity") != 0, True)).alias("_active_weeks"),
-        F.collect_list(F.when(recent, F.col("quantity"))).alias("_recent"),
-    )
-    padded = F.sort_array(
-        F.concat(F.col("_recent"), F.array_repeat(F.lit(0.0), F.lit(HISTORY_WEEKS) - F.size("_recent")))
+        F.sum(F.col("quantity") * weight).alias("_level"),
     )
-    mid = HISTORY_WEEKS // 2
-    if HISTORY_WEEKS % 2:
-        median = F.element_at(padded, mid + 1)
-    else:
-        median = (F.element_at(padded, mid) + F.element_at(padded, mid + 1)) / 2.0
     eligible = per_pair.where(F.col("_active_weeks") >= MIN_ACTIVE_WEEKS).withColumn(
-        "forecast_quantity", F.greatest(median, F.lit(0.0))
+        "forecast_quantity", F.greatest("_level", F.lit(0.0))
     )
     horizon = F.explode(F.sequence(F.lit(0), F.lit(HORIZON - 1))).alias("_h")
     return eligible.select("product_code", "location_code", "forecast_quantity", horizon).select(

@@ -81,9 +81,11 @@ def test_forecast_beats_recent_mean(spark, sf_dir):
             "base_err"
         ),
         F.sum(F.coalesce("actual", F.lit(0.0))).alias("total"),
+        F.sum("forecast_quantity").alias("forecast"),
     ).first()
     assert pairs.count() > 0
-    assert totals["err"] / totals["total"] <= totals["base_err"] / totals["total"]
+    assert totals["err"] <= totals["base_err"]
+    assert 0.7 * totals["total"] <= totals["forecast"] <= 1.3 * totals["total"]
 
 
 def test_store_clustering_assigns_every_store_once(spark, sf_dir):

@@ -72,10 +72,8 @@ def test_key_filter_reaches_the_scan(spark, sf_dir):
     assert "PushedFilters: [IsNotNull(location_code), EqualTo(location_code,LC0001)]" in plan
 
 
-def test_small_scans_are_rebalanced_and_large_ones_are_not(spark, sf_dir):
-    from loadsnap.sources.tables import rebalance_small_scan
+def test_snapshot_jobs_shuffle_once(spark, sf_dir):
+    from loadsnap.sources.tables import TableSource
 
-    small = spark.read.parquet(f"{sf_dir}/input_sales.parquet")
-    assert rebalance_small_scan(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert rebalance_small_scan(wide) is wide
+    df = plans.sales_current(TableSource(spark, sf_dir).read("sales"))
+    assert df._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -59,6 +59,23 @@ def test_schema_drift_conforms_with_try_cast(spark, scratch_dir):
     assert got == sorted([(1, 1, None), (1, 2, 3), (1, None, None)], key=repr)
 
 
+def test_csv_loads_match_columns_by_their_own_header(spark, scratch_dir):
+    for name, text in {"a": "k,qty,price\nA,1,10\n", "b": "price,K,qty\n20,B,2\n", "c": "k,other\nC,x\n"}.items():
+        with open(f"{scratch_dir}/{name}.csv", "w") as f:
+            f.write(text)
+    target = StructType([StructField("k", StringType()), StructField("qty", IntegerType()), StructField("price", IntegerType())])
+    got = sorted(tuple(r) for r in read_loads(spark, scratch_dir, target, "csv").collect())
+    assert got == [("A", 1, 10), ("B", 2, 20), ("C", None, None)]
+
+
+def test_json_loads_ignore_the_case_of_names(spark, scratch_dir):
+    for name, text in {"a": '{"k": "A", "qty": 1}\n', "b": '{"K": "B", "QTY": "2", "more": [1]}\n'}.items():
+        with open(f"{scratch_dir}/{name}.json", "w") as f:
+            f.write(text)
+    target = StructType([StructField("k", StringType()), StructField("qty", IntegerType())])
+    assert sorted(tuple(r) for r in read_loads(spark, scratch_dir, target, "json").collect()) == [("A", 1), ("B", 2)]
+
+
 def test_comment_metrics_examples(spark):
     # Made-up comments: two authors, one missing upvote, one missing author.
     rows = [("a", 1), ("a", 3), ("b", None), (None, 8)]

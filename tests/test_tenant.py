@@ -70,10 +70,12 @@ def test_catalog_source(spark, small_dir):
 
 
 def test_extra_inputs_are_exposed_as_views(spark, small_dir, scratch_dir):
+    import os
     import shutil
 
     inputs = f"{scratch_dir}/inputs"
-    shutil.copytree(small_dir, inputs, ignore=shutil.ignore_patterns("input_sales*", "documents*", "pages*"))
+    os.makedirs(inputs)
+    shutil.copyfile(f"{small_dir}/input_location.parquet", f"{inputs}/input_location.parquet")
     # Made-up price-location table: only its presence as a view is checked.
     spark.createDataFrame([(1234567890123, "Merkez")], "FiyatLokasyonID long, name string").write.parquet(
         f"{inputs}/input_price_location.parquet"
