@@ -23,7 +23,7 @@ from loadsnap.llm.words import SPACE, per_text, runs, word_hashes
 BITS = 17
 #: Labelled documents that it is trained on at most, two thirds for the weights and one third for
 #: the probabilities. They are gathered on the driver as bucket counts.
-SAMPLE = 3000
+SAMPLE = 2000
 #: Documents whose probability of good quality is below this are rejected.
 THRESHOLD = 0.15
 #: Words of a repeated passage, and the share of words in such passages that is too much, in percent.
@@ -99,7 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, steps: int =
     owner = np.repeat(np.arange(len(ids)), np.diff(buckets.offsets.to_numpy()))
     buckets, shares = buckets.flatten().to_numpy(), shares.flatten().to_numpy()
     held_out = np.zeros(len(ids), bool)
-    held_out[order[::3]] = True
+    held_out[order[np.random.default_rng(1).permutation(len(ids))[::3]]] = True
     return _fit(buckets, shares, owner, label, held_out, steps)
 
 
