@@ -20,6 +20,14 @@ def location_history(spark: SparkSession, input_root: str) -> DataFrame:
     return history.location_history(TableSource(spark, input_root).history("location"))
 
 
+def inventory_history(spark: SparkSession, input_root: str) -> DataFrame:
+    return history.inventory_history(TableSource(spark, input_root).history("inventory"))
+
+
+def price_current_diff(spark: SparkSession, input_root: str) -> DataFrame:
+    return history.price_current_diff(TableSource(spark, input_root).history("price"))
+
+
 def sales_version_rank(spark: SparkSession, input_root: str) -> DataFrame:
     return history.sales_version_rank(TableSource(spark, input_root).read("sales"))
 

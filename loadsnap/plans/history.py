@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadsnap.functions.normalize import null_safe_equal
 from loadsnap.operators.history import changes, validity_intervals
 from loadsnap.operators.latest import latest_per_key, rank_versions_split
-from loadsnap.plans.entities import LOCATION, PRODUCT, SALES
+from loadsnap.plans.entities import INVENTORY, LOCATION, PRICE, PRODUCT, SALES
 
 SALES_COMPARED = ("sales_quantity", "sales_quantity_unit", "sales_revenue", "purchase_amount", "currency_code")
 
@@ -44,6 +44,10 @@ def location_history(history: DataFrame) -> DataFrame:
     return validity_intervals(history, list(LOCATION.keys), list(LOCATION.columns))
 
 
+def inventory_history(history: DataFrame) -> DataFrame:
+    return validity_intervals(history, list(INVENTORY.keys), list(INVENTORY.columns))
+
+
 def sales_version_rank(history: DataFrame) -> DataFrame:
     """Every sales row with its version rank within its key, newest first (1..n)."""
     ranked = rank_versions_split(history, list(SALES.keys), rank_col="version_rank")
@@ -93,6 +97,29 @@ def sales_current_diff(
     )
 
 
+def price_current_diff(history: DataFrame, since: str | None = None, until: str | None = None) -> DataFrame:
+    """Price periods added, or changed in any value, between the snapshots at two load times.
+
+    ``until`` defaults to the newest load and ``since`` to 90 days before it. Both snapshots come from one
+    grouping: the greatest (load time, values) of each key up to either time.
+    """
+    values = ("price_type", "price", "currency", "price_unit")
+    newest = history.select(F.max("load_date")).scalar() if until is None else F.lit(until)
+    end = newest.cast("timestamp_ntz")
+    start = end - F.expr("INTERVAL 90 DAYS") if since is None else F.lit(since).cast("timestamp_ntz")
+    version = F.struct("load_date", *values)
+    upto = lambda t: F.max(F.when(F.col("load_date").isNull() | (F.col("load_date") <= t), version))
+    both = history.groupBy(*PRICE.keys).agg(upto(start).alias("a"), upto(end).alias("b")).where("b is not null")
+    same = null_safe_equal([F.col(f"a.{v}") for v in values], [F.col(f"b.{v}") for v in values])
+    change = F.when(F.col("a").isNull(), F.lit("added")).when(~same, F.lit("changed"))
+    return both.withColumn("change_type", change).where("change_type is not null").select(
+        *PRICE.keys,
+        "change_type",
+        *[F.col(f"b.{v}").alias(v) for v in values],
+        *[F.col(f"a.{v}").alias(f"previous_{v}") for v in values],
+    )
+
+
 SALES_CHANGE_LOG_SQL = """
 WITH per_load AS (
   SELECT * FROM (
@@ -232,6 +259,25 @@ FROM kept
 
 PRODUCT_HISTORY_SQL = _scd2_sql("input_product", "product_code", PRODUCT.payload)
 
+INVENTORY_HISTORY_SQL = _scd2_sql("input_inventory", ", ".join(INVENTORY.keys), INVENTORY.payload)
+
+_PRICE_KEYS = ", ".join(PRICE.keys)
+_PRICES_UPTO = f"""SELECT * FROM input_price, t WHERE load_date IS NULL OR load_date <= {{time}}
+  QUALIFY row_number() OVER (PARTITION BY {_PRICE_KEYS} ORDER BY load_date DESC NULLS LAST,
+    price_type DESC NULLS LAST, price DESC NULLS LAST, currency DESC NULLS LAST, price_unit DESC NULLS LAST) = 1"""
+PRICE_CURRENT_DIFF_SQL = f"""
+WITH t AS (SELECT max(load_date) AS t2, max(load_date) - INTERVAL 90 DAY AS t1 FROM input_price),
+a AS ({_PRICES_UPTO.format(time="t1")}),
+b AS ({_PRICES_UPTO.format(time="t2")})
+SELECT {", ".join(f"b.{k}" for k in PRICE.keys)},
+       CASE WHEN a.t1 IS NULL THEN 'added' ELSE 'changed' END AS change_type,
+       b.price_type, b.price, b.currency, b.price_unit, a.price_type AS previous_price_type,
+       a.price AS previous_price, a.currency AS previous_currency, a.price_unit AS previous_price_unit
+FROM b LEFT JOIN a ON {" AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in PRICE.keys)}
+WHERE a.t1 IS NULL OR (a.price_type, a.price, a.currency, a.price_unit)
+      IS DISTINCT FROM (b.price_type, b.price, b.currency, b.price_unit)
+"""
+
 SALES_VERSION_RANK_SQL = """
 SELECT *, row_number() OVER (
     PARTITION BY product_code, location_code, sales_date

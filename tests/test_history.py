@@ -18,6 +18,14 @@ def test_location_history(spark, sf_dir, duck):
     assert_same_rows(jobs.location_history(spark, sf_dir), duck, history.LOCATION_HISTORY_SQL)
 
 
+def test_inventory_history(spark, sf_dir, duck):
+    assert_same_rows(jobs.inventory_history(spark, sf_dir), duck, history.INVENTORY_HISTORY_SQL)
+
+
+def test_price_current_diff(spark, sf_dir, duck):
+    assert_same_rows(jobs.price_current_diff(spark, sf_dir), duck, history.PRICE_CURRENT_DIFF_SQL)
+
+
 def test_product_history(spark, sf_dir, duck):
     df = jobs.product_history(spark, sf_dir)
     assert_same_rows(df, duck, history.PRODUCT_HISTORY_SQL)
