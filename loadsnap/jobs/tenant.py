@@ -45,11 +45,33 @@ REFRESH_SCHEMA = StructType(
 )
 
 
-def _in_parallel(fn, items: Iterable, workers: int) -> list:
+def in_parallel(fn, items: Iterable, workers: int) -> list:
     with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
         return list(pool.map(fn, items))
 
 
+def publish_snapshots(spark: SparkSession, root: str, entities: Iterable[str], workers: int = 12) -> None:
+    """Publish the written snapshots of ``entities`` as one file each.
+
+    All files are staged before any is moved to its name, so a failure leaves every published file as
+    it was.
+    """
+    staging = {e: staging_folder(published_path(root, e)) for e in entities}
+    try:
+        staged = in_parallel(
+            lambda e: stage_single_file(
+                spark.read.parquet(snapshot_path(root, e)), published_path(root, e), staging[e]
+            ),
+            staging,
+            workers,
+        )
+    except Exception:
+        for folder in staging.values():
+            remove_own(spark, folder)
+        raise
+    publish_staged(spark, staged)
+
+
 def refresh_tenant(
     spark: SparkSession,
     output_root: str,
@@ -77,23 +99,10 @@ def refresh_tenant(
         write_snapshot(current(history, entity), snapshot_path(root, entity))
         return entity, history.count(), spark.read.parquet(snapshot_path(root, entity)).count()
 
-    counts = _in_parallel(write, names, workers)
+    counts = in_parallel(write, names, workers)
 
     if single_file:
-        staging = {e: staging_folder(published_path(root, e)) for e in names}
-        try:
-            staged = _in_parallel(
-                lambda e: stage_single_file(
-                    spark.read.parquet(snapshot_path(root, e)), published_path(root, e), staging[e]
-                ),
-                names,
-                workers,
-            )
-        except Exception:
-            for folder in staging.values():
-                remove_own(spark, folder)
-            raise
-        publish_staged(spark, staged)
+        publish_snapshots(spark, root, names, workers)
 
     return spark.createDataFrame(counts, REFRESH_SCHEMA)
 

@@ -22,6 +22,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from loadsnap.session import checkpoint_dir
+
 RANK_COLUMN = "_version_rank"
 
 
@@ -94,31 +96,34 @@ def rank_versions_split(
 ) -> DataFrame:
     """``rank_versions`` for keys with very many rows: the same ranks, spread over tasks.
 
-    * Exact copies are interchangeable, so rows are first collapsed to distinct rows with a
-      copy count (a partial aggregation, which shrinks a group of copies map-side).
-    * Copies per (key, load) are summed, and each load's offset -- the rows of newer loads of
-      the key -- is a window over that small aggregate (one row per load of a key).
-    * Within a (key, load), distinct rows take consecutive rank ranges in tie-break order;
-      each range is then expanded back into one row per copy.
-
-    A key with many loads is ranked by as many tasks as it has loads, and a group of copies
-    is carried as one row until the final expansion. Rows, keys and loads are matched through
-    one non-NULL struct, so NULL key parts and NULL loads join like values and the join and
-    the per-(key, load) window share one hash partitioning.
+    Rows are range-partitioned in rank order, with their place in the input as the last criterion, so
+    a key of any size is cut into even pieces, whether its rows are versions, ties or exact copies.
+    Each piece is numbered by itself and starts after the rows that the key has in earlier partitions.
+    Only the first key of a partition can have any, so there is at most one such offset for each
+    partition, and their table is safe to broadcast.
+
+    ``df`` must give its rows in the same order when a task is repeated, as a scan of files does. The
+    partitioned rows are checkpointed, so all later steps see the same pieces.
     """
-    columns = df.columns
-    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    grouped = distinct.withColumn("_key_load", F.struct(*[F.col(k) for k in keys], F.col(version)))
-    per_load = grouped.groupBy("_key_load", *keys, version).agg(F.sum("_copies").alias("_n"))
-    newer_first = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = per_load.select("_key_load", F.coalesce(F.sum("_n").over(newer_first), F.lit(0)).alias("_offset"))
-    order = version_order(df, keys, version, tiebreak)[1:] or [F.lit(1)]
-    before = Window.partitionBy("_key_load").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = grouped.join(offsets, "_key_load").withColumn(
-        "_first", F.col("_offset") + F.coalesce(F.sum("_copies").over(before), F.lit(0)) + 1
+    checkpoint_dir(df.sparkSession)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    newest_first = [*version_order(df, keys, version, tiebreak), F.col("_place")]
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    pieces = placed.repartitionByRange(n, *_columns(keys), *newest_first)
+    pieces = pieces.withColumn("_piece", F.spark_partition_id()).checkpoint()
+
+    key = F.struct(*_columns(keys))  # never NULL itself, so NULL key parts match like values
+    first = pieces.groupBy("_piece").agg(F.min(key).alias("_key")).select("_key").distinct()
+    counts = pieces.select("_piece", key.alias("_key")).join(F.broadcast(first), "_key", "left_semi")
+    earlier = Window.partitionBy("_key").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        counts.groupBy("_key", "_piece")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_key", F.col("_piece").alias("_of"), F.sum("_rows").over(earlier).alias("_offset"))
+        .where("_offset > 0")
     )
-    ranks = F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)
-    expanded = ranged.select(*columns, F.explode(ranks).alias(rank_col))
-    return expanded.withColumn(rank_col, F.col(rank_col).cast("int"))
+    within = F.row_number().over(Window.partitionBy("_piece", *_columns(keys)).orderBy(*newest_first))
+    numbered = pieces.withColumn("_within", within)
+    ranked = numbered.join(F.broadcast(offsets), (F.col("_piece") == F.col("_of")) & (key == F.col("_key")), "left")
+    rank = F.col("_within") + F.coalesce("_offset", F.lit(0))
+    return ranked.select(*df.columns, rank.cast("int").alias(rank_col))

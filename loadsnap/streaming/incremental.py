@@ -1,64 +1,48 @@
-"""Incremental tenant refresh: fold only new load files into kept per-key state.
+"""Incremental tenant refresh: fold only new load files into kept per-key state, then publish.
 
-Every entity's load files arrive in its own folder. One streaming query per entity keeps
-the newest version and the row count of every key in Spark's state store (see
-``streaming.maintain``); each run takes all files not yet taken (``availableNow``) and stops.
-After a batch the full per-key state -- keys, newest row, its ``load_date`` and the key's
-row count -- is written as a new version under ``<state_root>/<entity>/``, apart from the
-published snapshots, and the snapshot is published exactly as the full refresh publishes it
-(folder plus one stable single file, replaced atomically).
+Every entity's load files arrive in its own folder. One streaming query per entity keeps the newest
+version and the row count of every key in Spark's state store (see ``streaming.maintain``); each run
+takes all files not yet taken (``availableNow``) and stops. A batch hands over only the keys that it
+changed. They are merged into the entity's kept state (keys, newest row, its ``load_date`` and the key's
+row count) under ``<state_root>/<entity>/``, where only the months that they fall in are rewritten.
 
-A stop at any point followed by a restart resumes from the checkpoint: committed batches are
-not read again, and a replayed batch finds its state version complete and rewrites nothing.
-A run without new files starts no batch and changes nothing.
+When all entities are folded, the snapshots of those that changed are written, staged and published
+together, as the full refresh does it. A record under ``<state_root>/`` names the state that each
+published snapshot shows. A run that stopped between folding and publishing is therefore completed by
+the next one, even if no new file has arrived, and a run without anything new changes nothing.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsnap.jobs.current import published_path, snapshot_path
-from loadsnap.jobs.tenant import REFRESH_SCHEMA
+from loadsnap.jobs.current import snapshot_path
+from loadsnap.jobs.tenant import REFRESH_SCHEMA, in_parallel, publish_snapshots
 from loadsnap.plans.entities import ENTITIES
-from loadsnap.sinks.files import export_single_file, list_files, write_snapshot
-from loadsnap.streaming.maintain import ROWS, newest_per_key, parquet_stream, run_complete, unpack
-from loadsnap.streaming.versions import VersionedOutput
+from loadsnap.sinks.files import exists, list_files, read_text, write_snapshot, write_text_atomically
+from loadsnap.streaming.maintain import ROWS, maintain_state
+from loadsnap.streaming.partitioned import PartitionedVersions
 
+PUBLISHED = "published.json"
 
-def fold_entity(
-    spark: SparkSession, entity: str, source: str, output_root: str, state_root: str, checkpoint_root: str
-) -> tuple[str, int, int]:
-    spec = ENTITIES[entity]
-    root = output_root.rstrip("/")
-    state = VersionedOutput(spark, f"{state_root.rstrip('/')}/{entity}")
 
+def fold_entity(
+    spark: SparkSession, entity: str, source: str, state_root: str, checkpoint_root: str
+) -> PartitionedVersions | None:
+    """The entity's kept state with all files of ``source`` folded in; None before its first file."""
     if not list_files(spark, source):
-        return _totals(entity, state)
+        return None
+    return maintain_state(spark, entity, source, f"{state_root}/{entity}", f"{checkpoint_root}/{entity}")
 
-    def publish(_batch_id: int) -> None:
-        current = state.read().select(*spec.columns)
-        write_snapshot(current, snapshot_path(root, entity))
-        export_single_file(spark.read.parquet(snapshot_path(root, entity)), published_path(root, entity))
-
-    run_complete(
-        newest_per_key(parquet_stream(spark, source), spec),
-        lambda batch: unpack(batch, spec, keep_version=True),
-        state,
-        f"{checkpoint_root.rstrip('/')}/{entity}",
-        after_write=publish,
-    )
-    return _totals(entity, state)
 
-
-def _totals(entity: str, state: VersionedOutput) -> tuple[str, int, int]:
-    kept = state.read()
-    if kept is None:
+def _totals(entity: str, state: PartitionedVersions | None) -> tuple[str, int, int]:
+    if state is None:
         return entity, 0, 0
-    totals = kept.agg(F.coalesce(F.sum(ROWS), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("keys")).first()
+    totals = state.read().agg(F.coalesce(F.sum(ROWS), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("keys")).first()
     return entity, int(totals["rows"]), int(totals["keys"])
 
 
@@ -70,12 +54,25 @@ def refresh_incremental(
     checkpoint_root: str,
     workers: int = 12,
 ) -> DataFrame:
-    """Fold new files of every entity (``sources`` maps entity to its file folder)."""
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        counts = list(
-            pool.map(
-                lambda item: fold_entity(spark, item[0], item[1], output_root, state_root, checkpoint_root),
-                sources.items(),
-            )
+    """Fold new files of every entity (``sources`` maps entity to its file folder) and publish.
+
+    Returns the rows taken so far and the keys among them, by entity.
+    """
+    output_root, state_root, checkpoint_root = (p.rstrip("/") for p in (output_root, state_root, checkpoint_root))
+    folded = in_parallel(
+        lambda item: (item[0], fold_entity(spark, *item, state_root, checkpoint_root)), sources.items(), workers
+    )
+    states = dict(folded)
+    record = f"{state_root}/{PUBLISHED}"
+    published = json.loads(read_text(spark, record)) if exists(spark, record) else {}
+    newest = {e: state.manifests()[-1] for e, state in states.items() if state is not None}
+    changed = [e for e, version in newest.items() if published.get(e) != version]
+    if changed:
+        in_parallel(
+            lambda e: write_snapshot(states[e].read().select(*ENTITIES[e].columns), snapshot_path(output_root, e)),
+            changed,
+            workers,
         )
-    return spark.createDataFrame(counts, REFRESH_SCHEMA)
+        publish_snapshots(spark, output_root, changed, workers)
+        write_text_atomically(spark, record, json.dumps(published | newest, sort_keys=True))
+    return spark.createDataFrame(in_parallel(lambda item: _totals(*item), states.items(), workers), REFRESH_SCHEMA)

@@ -70,18 +70,11 @@ def run_complete(
     derive: Callable[[DataFrame], DataFrame],
     output: VersionedOutput,
     checkpoint: str,
-    after_write: Callable[[int], None] | None = None,
 ) -> None:
-    """Run a complete-mode aggregation to the end of the available input.
-
-    ``after_write`` runs after every batch, replayed ones included, so idempotent follow-up
-    steps (publishing) complete even when a stop fell between the write and the step.
-    """
+    """Run a complete-mode aggregation to the end of the available input."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         output.write(derive(batch), batch_id)
-        if after_write is not None:
-            after_write(batch_id)
 
     query = (
         aggregated.writeStream.outputMode("complete")
@@ -130,11 +123,11 @@ def run_update(aggregated: DataFrame, handle: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def _snapshot_schema(spark: SparkSession, source: str, spec: EntitySpec):
-    return unpack(newest_per_key(spark.read.parquet(source), spec), spec).schema
+def _snapshot_schema(spark: SparkSession, source: str, spec: EntitySpec, keep_version: bool = False) -> StructType:
+    return unpack(newest_per_key(spark.read.parquet(source), spec), spec, keep_version).schema
 
 
-def maintain_current(
+def maintain_state(
     spark: SparkSession,
     entity: str,
     source: str,
@@ -142,27 +135,41 @@ def maintain_current(
     checkpoint: str,
     max_files: int | None = None,
     keep: Column | None = None,
-) -> DataFrame:
-    """Keep ``<output_root>`` equal to the entity's current snapshot over all files so far.
+    keep_version: bool = True,
+) -> PartitionedVersions:
+    """Fold all new files of ``source`` into the entity's newest rows under ``output_root``.
 
-    ``keep`` optionally restricts the published rows (a changed key whose new row fails it
-    leaves the output).
+    ``keep_version`` adds the rows' ``load_date`` and each key's row count. ``keep`` optionally
+    restricts the rows (a changed key whose new row fails it leaves the output).
     """
     spec = ENTITIES[entity]
-    table = PartitionedVersions(spark, output_root, _snapshot_schema(spark, source, spec))
+    table = PartitionedVersions(spark, output_root, _snapshot_schema(spark, source, spec, keep_version))
     partition = key_partition(entity)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             return
-        changed = unpack(batch, spec).persist()
+        changed = unpack(batch, spec, keep_version).persist()
         try:
             table.merge(changed, batch_id, spec.keys, partition, keep)
         finally:
             changed.unpersist()
 
     run_update(newest_per_key(parquet_stream(spark, source, max_files=max_files), spec), handle, checkpoint)
-    return table.read()
+    return table
+
+
+def maintain_current(
+    spark: SparkSession,
+    entity: str,
+    source: str,
+    output_root: str,
+    checkpoint: str,
+    max_files: int | None = None,
+    keep: Column | None = None,
+) -> DataFrame:
+    """Keep ``<output_root>`` equal to the entity's current snapshot over all files so far."""
+    return maintain_state(spark, entity, source, output_root, checkpoint, max_files, keep, keep_version=False).read()
 
 
 def maintain_daily_sales_by_location(

@@ -48,3 +48,17 @@ def test_hot_key_snapshot_rank_and_audit(spark, small_dir):
     loads = audit.load_audit(SALES.conform(history), SALES).where("load_date = timestamp_ntz'2024-02-01'")
     row = loads.first()
     assert row["rows"] >= n // 3 and row["new_keys"] <= row["distinct_keys"]
+
+
+def test_ranks_of_copies_and_ties_are_spread_and_keep_their_values(spark, small_dir):
+    sales = spark.read.parquet(f"{small_dir}/input_sales.parquet")
+    # Made-up key with one load: many exact copies, many different rows, and a negative zero.
+    day, load = dt.date(2024, 1, 1), dt.datetime(2024, 2, 1)
+    quantities = [-0.0] * 2000 + [float(i) for i in range(1, 2001)]
+    rows = [(None, "LC0001", day, q, "ADET", None, None, "TRY", load) for q in quantities]
+    ranks = sales_version_rank(spark.createDataFrame(rows, sales.schema))
+    per_task = [r["count"] for r in ranks.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 and max(per_task) <= 2000
+    found = ranks.select("sales_quantity", "version_rank").collect()
+    assert sorted(r["version_rank"] for r in found) == list(range(1, 4001))
+    assert sum(str(r["sales_quantity"]) == "-0.0" for r in found) == 2000

@@ -7,6 +7,7 @@ import json
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadsnap.jobs import current as current_jobs
@@ -14,7 +15,7 @@ from loadsnap.jobs import reports as report_jobs
 from loadsnap.plans.current import current
 from loadsnap.plans.entities import ENTITIES
 from loadsnap.sinks.files import list_files, rename_over
-from loadsnap.streaming import maintain
+from loadsnap.streaming import incremental, maintain
 from loadsnap.streaming.incremental import refresh_incremental
 from loadsnap.streaming.partitioned import PartitionedVersions
 from loadsnap.streaming.versions import VersionedOutput
@@ -150,3 +151,54 @@ def test_incremental_tenant_equals_full_refresh(spark, small_dir, scratch_dir):
         _same(published, expected)
         assert counts[e]["input_rows"] == raw.count()
         assert counts[e]["current_rows"] == expected.count()
+
+
+def _published(folder, entities):
+    return {e: os.stat(f"{folder}/{e}/{e}_current.parquet").st_mtime_ns for e in entities}
+
+
+def test_a_stop_before_publishing_is_completed_by_the_next_run(spark, small_dir, scratch_dir, monkeypatch):
+    entities = ["location", "supplier"]
+    sources = {e: f"{scratch_dir}/stream/{e}" for e in entities}
+    args = (f"{scratch_dir}/published", f"{scratch_dir}/state", f"{scratch_dir}/ck")
+    waves = {e: _chunks(spark, f"{small_dir}/input_{e}.parquet", f"{scratch_dir}/staging/{e}", n=2) for e in entities}
+    for e in entities:
+        _arrive(spark, waves[e][:1], sources[e])
+    refresh_incremental(spark, sources, *args)
+    before = _published(args[0], entities)
+    refresh_incremental(spark, sources, *args)
+    assert _published(args[0], entities) == before  # nothing new, nothing written
+
+    for e in entities:
+        _arrive(spark, waves[e][1:], sources[e])
+
+    def stop(*_):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "publish_snapshots", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh_incremental(spark, sources, *args)
+    assert _published(args[0], entities) == before
+    refresh_incremental(spark, sources, *args)
+    for e in entities:
+        published = spark.read.parquet(f"{args[0]}/{e}/{e}_current.parquet")
+        _same(published, current(spark.read.parquet(f"{small_dir}/input_{e}.parquet"), e))
+
+
+def test_one_failing_entity_leaves_all_published_files(spark, small_dir, scratch_dir):
+    entities = ["location", "supplier"]
+    sources = {e: f"{scratch_dir}/stream/{e}" for e in entities}
+    args = (f"{scratch_dir}/published", f"{scratch_dir}/state", f"{scratch_dir}/ck")
+    waves = {e: _chunks(spark, f"{small_dir}/input_{e}.parquet", f"{scratch_dir}/staging/{e}", n=2) for e in entities}
+    for e in entities:
+        _arrive(spark, waves[e][:1], sources[e])
+    refresh_incremental(spark, sources, *args)
+    before = _published(args[0], entities)
+    _arrive(spark, waves["location"][1:], sources["location"])
+    # A file that is not Parquet, made up for the test.
+    with open(f"{sources['supplier']}/zz.parquet", "w") as fh:
+        fh.write("not a table")
+    with pytest.raises(Exception):
+        refresh_incremental(spark, sources, *args)
+    assert _published(args[0], entities) == before

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from loadsnap.jobs import current as current_jobs
+from loadsnap.jobs import tenant
 from loadsnap.jobs.tenant import current_single_file_export, refresh_tenant
 from loadsnap.plans.entities import ENTITIES
-from loadsnap.sinks.files import export_single_file
+from loadsnap.sinks.files import export_single_file, stage_single_file
 from loadsnap.sources.tables import TableSource
 
 
@@ -31,16 +34,21 @@ def test_refresh_publishes_twelve_single_files(spark, small_dir, scratch_dir):
     assert spark.sql("SELECT count(*) FROM vw_sales").first()[0] > 0
 
 
-def test_failed_refresh_keeps_published_files(spark, small_dir, scratch_dir):
-    refresh_tenant(spark, scratch_dir, input_root=small_dir, entities=["location"])
-    published = f"{scratch_dir}/location/location_current.parquet"
-    stamp = os.path.getmtime(published)
-    try:
-        refresh_tenant(spark, scratch_dir, input_root=f"{scratch_dir}/missing", entities=["location"])
-    except Exception:
-        pass
-    assert os.path.getmtime(published) == stamp
-    assert spark.read.parquet(published).count() > 0
+def test_failed_refresh_keeps_published_files(spark, small_dir, scratch_dir, monkeypatch):
+    entities = ["location", "supplier"]
+    refresh_tenant(spark, scratch_dir, input_root=small_dir, entities=entities)
+    stamps = [os.stat(f"{scratch_dir}/{e}/{e}_current.parquet").st_mtime_ns for e in entities]
+
+    def stage(df, target, staging):
+        if "supplier" in target:
+            raise RuntimeError("no space left")
+        return stage_single_file(df, target, staging)
+
+    monkeypatch.setattr(tenant, "stage_single_file", stage)
+    with pytest.raises(RuntimeError, match="no space"):
+        refresh_tenant(spark, scratch_dir, input_root=small_dir, entities=entities)
+    assert [os.stat(f"{scratch_dir}/{e}/{e}_current.parquet").st_mtime_ns for e in entities] == stamps
+    assert not [n for e in entities for n in os.listdir(f"{scratch_dir}/{e}") if n.startswith("_staging")]
 
 
 def test_single_file_export(spark, sf_dir, scratch_dir):
