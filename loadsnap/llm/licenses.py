@@ -58,7 +58,7 @@ NAMES = (
     ("postgresql", "postgresql", "postgresql"),
     ("python-2", "python|psf", "(?:python software foundation|psf|python)(?: license)?(?: version)? 2(?: 0)?"),
     ("ofl-1.1", "ofl|open font", "(?:sil )?(?:open font license|ofl) ?(?:version |v)?1 1"),
-    ("cc0|creative commons", "cc0", "(?:creative commons zero|cc0)(?: 1 0)?(?: universal)?"),
+    ("cc0", "cc0|creative commons", "(?:creative commons zero|cc0)(?: 1 0)?(?: universal)?"),
     ("cc-by", "cc by|creative commons", "(?:creative commons attribution|cc by)(?: [1-4] [05])?"),
     ("cc-by-sa", "cc by|creative commons", "(?:creative commons attribution share ?alike|cc by sa)(?: [1-4] [05])?"),
     ("cc-by-nd", "cc by|creative commons", "(?:creative commons attribution no ?deriv(?:ative)?s|cc by nd)(?: [1-4] [05])?"),
