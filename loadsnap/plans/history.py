@@ -6,7 +6,9 @@ included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadsnap.functions.normalize import null_safe_equal
@@ -65,54 +67,47 @@ def sales_current_as_of(history: DataFrame, cutoff: str = DEFAULT_AS_OF) -> Data
     return latest_per_key(as_of(history, cutoff), list(SALES.keys), columns=list(SALES.columns))
 
 
+def _changes_between(
+    history: DataFrame, keys: Sequence[str], values: Sequence[str], since: Column, until: Column
+) -> DataFrame:
+    """Keys added, or changed in any of ``values``, between the snapshots at two load times.
+
+    Both snapshots come from one grouping: the greatest (load time, values) of each key up to either
+    time, ``a`` and ``b``. Returns the keys, ``change_type``, ``a`` and ``b``.
+    """
+    version = F.struct("load_date", *values)
+    upto = lambda t: F.max(F.when(F.col("load_date").isNull() | (F.col("load_date") <= t), version))
+    both = history.groupBy(*keys).agg(upto(since).alias("a"), upto(until).alias("b")).where("b is not null")
+    same = null_safe_equal([F.col(f"a.{v}") for v in values], [F.col(f"b.{v}") for v in values])
+    change = F.when(F.col("a").isNull(), F.lit("added")).when(~same, F.lit("changed"))
+    return both.withColumn("change_type", change).where("change_type is not null")
+
+
 def sales_current_diff(
     history: DataFrame, since: str = DEFAULT_DIFF_FROM, until: str = DEFAULT_DIFF_TO
 ) -> DataFrame:
-    """Keys added, or changed in any non-key column, between the snapshots at two load times."""
-    keys = list(SALES.keys)
-    before = sales_current_as_of(history, since).select(
-        *[F.col(k).alias(f"_a_{k}") for k in keys],
-        *[F.col(c).alias(f"_a_{c}") for c in SALES.payload],
-        F.lit(True).alias("_a_present"),
-    )
-    after = sales_current_as_of(history, until)
-    joined = after.join(
-        before,
-        null_safe_equal([F.col(k) for k in keys], [F.col(f"_a_{k}") for k in keys]),
-        "left",
-    )
-    unchanged = null_safe_equal([F.col(c) for c in SALES.payload], [F.col(f"_a_{c}") for c in SALES.payload])
-    change_type = F.when(F.col("_a_present").isNull(), F.lit("added")).when(~unchanged, F.lit("changed"))
-    return (
-        joined.withColumn("change_type", change_type)
-        .where(F.col("change_type").isNotNull())
-        .select(
-            *keys,
-            "change_type",
-            "sales_quantity",
-            "sales_revenue",
-            F.col("_a_sales_quantity").alias("previous_sales_quantity"),
-            F.col("_a_sales_revenue").alias("previous_sales_revenue"),
-        )
+    """Sales added, or changed in any non-key column, between the snapshots at two load times."""
+    start, end = (F.lit(t).cast("timestamp_ntz") for t in (since, until))
+    return _changes_between(history, SALES.keys, SALES.payload, start, end).select(
+        *SALES.keys,
+        "change_type",
+        "b.sales_quantity",
+        "b.sales_revenue",
+        F.col("a.sales_quantity").alias("previous_sales_quantity"),
+        F.col("a.sales_revenue").alias("previous_sales_revenue"),
     )
 
 
 def price_current_diff(history: DataFrame, since: str | None = None, until: str | None = None) -> DataFrame:
     """Price periods added, or changed in any value, between the snapshots at two load times.
 
-    ``until`` defaults to the newest load and ``since`` to 90 days before it. Both snapshots come from one
-    grouping: the greatest (load time, values) of each key up to either time.
+    ``until`` defaults to the newest load and ``since`` to 90 days before it.
     """
     values = ("price_type", "price", "currency", "price_unit")
     newest = history.select(F.max("load_date")).scalar() if until is None else F.lit(until)
     end = newest.cast("timestamp_ntz")
     start = end - F.expr("INTERVAL 90 DAYS") if since is None else F.lit(since).cast("timestamp_ntz")
-    version = F.struct("load_date", *values)
-    upto = lambda t: F.max(F.when(F.col("load_date").isNull() | (F.col("load_date") <= t), version))
-    both = history.groupBy(*PRICE.keys).agg(upto(start).alias("a"), upto(end).alias("b")).where("b is not null")
-    same = null_safe_equal([F.col(f"a.{v}") for v in values], [F.col(f"b.{v}") for v in values])
-    change = F.when(F.col("a").isNull(), F.lit("added")).when(~same, F.lit("changed"))
-    return both.withColumn("change_type", change).where("change_type is not null").select(
+    return _changes_between(history, PRICE.keys, values, start, end).select(
         *PRICE.keys,
         "change_type",
         *[F.col(f"b.{v}").alias(v) for v in values],

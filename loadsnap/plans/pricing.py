@@ -81,7 +81,8 @@ def price_vs_market_price(market_price: DataFrame, price: DataFrame) -> DataFram
     """Lowest lira RETAIL list price valid on each market observation's day, against it.
 
     The range lookup runs once per distinct (product, day); the 25 or so price locations
-    observed for a product on a day share the result.
+    observed for a product on a day share the result. Stores mostly price a product for the same
+    periods, so a day meets only the lowest price of each period and not every store's.
     """
     observed = market_price.where(
         F.col("TarihID").isNotNull() & F.col("UrunKod").isNotNull() & F.col("PiyasaTLTutar").isNotNull()
@@ -92,7 +93,7 @@ def price_vs_market_price(market_price: DataFrame, price: DataFrame) -> DataFram
         & (F.col("price_type") == "LISTE")
         & (F.col("currency") == "TRY")
         & F.col("price").isNotNull()
-    ).select("product_code", "start_date_id", "end_date_id", "price")
+    ).groupBy("product_code", "start_date_id", "end_date_id").agg(F.min("price").alias("price"))
     ours = (
         days.join(
             lists,
