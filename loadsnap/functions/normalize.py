@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 # Turkish letters and the Latin base letters they fold to, position by position.
 TURKISH_LETTERS = "İıŞşÇçĞğÖöÜü"
@@ -65,6 +66,21 @@ def week_start(c: str | Column) -> Column:
     return F.date_trunc("week", col_of(c)).cast("date")
 
 
+def days_between(start: str | Column, end: str | Column) -> Column:
+    """Time from one timestamp without time zone to another in days of 24 hours, with fractions."""
+    seconds = (col_of(end) - col_of(start)).cast("interval second").cast("decimal(20,6)")
+    return seconds.cast("double") / 86400
+
+
+def comparable_text(field: StructField) -> Column:
+    """A column's values as text, one text per value: floats are normalised first so that
+    -0.0 and 0.0 count as one value (NaN already has one text)."""
+    c = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (DoubleType, FloatType)):
+        c = c + F.lit(0.0)
+    return c.cast("string")
+
+
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """numerator / denominator as a double; NULL when either is NULL or the divisor is 0."""
     n = col_of(numerator).cast("double")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsnap.plans import approx, forecast, kpis, master_reports, pricing, promotions, sales_reports, segments, stock
+from loadsnap.plans import approx, facts, forecast, kpis, master_reports, pricing, promotions, sales_reports, segments, stock
 from loadsnap.plans.current import current
+from loadsnap.session import work_dir
+from loadsnap.sinks.files import write_snapshot
 from loadsnap.sources.tables import TableSource
 
 
@@ -188,3 +190,26 @@ def store_clustering(spark: SparkSession, input_root: str, k: int = segments.SEG
         snapshot(spark, input_root, "location"),
         k,
     )
+
+
+def replenishment_proposal(spark: SparkSession, input_root: str) -> DataFrame:
+    return stock.replenishment_proposal(*[snapshot(spark, input_root, e) for e in ("inventory", "sales", "supplier")])
+
+
+def market_price_by_price_location(spark: SparkSession, input_root: str) -> DataFrame:
+    return pricing.market_price_by_price_location(
+        snapshot(spark, input_root, "product_market_price"),
+        snapshot(spark, input_root, "price"),
+        TableSource(spark, input_root).read("price_location"),
+    )
+
+
+def store_product_day_facts(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+    """Write the fact table to ``<root>/store_product_day_facts/``, replacing it, and return its rows.
+
+    ``output_root`` defaults to a new folder under the session's shared checkpoint folder.
+    """
+    needed = ("sales", "inventory", "price", "promotion", "location", "product", "passenger")
+    path = f"{(output_root or work_dir(spark, 'facts')).rstrip('/')}/store_product_day_facts"
+    write_snapshot(facts.store_product_day_facts(*[snapshot(spark, input_root, e) for e in needed]), path)
+    return spark.read.parquet(path)

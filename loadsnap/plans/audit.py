@@ -12,8 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
 
+from loadsnap.functions.normalize import comparable_text
 from loadsnap.plans import current as _current_sql
 from loadsnap.plans.entities import ENTITIES, EntitySpec
 
@@ -99,15 +99,6 @@ def load_quality_report(histories: Mapping[str, DataFrame]) -> DataFrame:
     return _union([quality(df, ENTITIES[e]) for e, df in histories.items()])
 
 
-def _as_text(field: StructField) -> Column:
-    """A column's values as text, one text per value: floats are normalised first so that
-    -0.0 and 0.0 count as one value (NaN already has one text)."""
-    c = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, (DoubleType, FloatType)):
-        c = c + F.lit(0.0)
-    return c.cast("string")
-
-
 def profile(table: DataFrame, entity: str) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values of every column of one raw table.
 
@@ -116,7 +107,7 @@ def profile(table: DataFrame, entity: str) -> DataFrame:
     map-side; a second small aggregation per column gives the three figures.
     """
     pairs = F.array(
-        *[F.struct(F.lit(i).alias("i"), _as_text(f).alias("v")) for i, f in enumerate(table.schema.fields)]
+        *[F.struct(F.lit(i).alias("i"), comparable_text(f).alias("v")) for i, f in enumerate(table.schema.fields)]
     )
     per_value = table.select(F.explode(pairs).alias("p")).groupBy("p.i", "p.v").agg(F.count(F.lit(1)).alias("n"))
     per_column = per_value.groupBy("i").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadsnap.functions.normalize import change_ratio, date_from_id, id_from_date
 from loadsnap.operators.intervals import merge_intervals
-from loadsnap.operators.latest import keep_newest
+from loadsnap.operators.latest import keep_newest, latest_per_key
 from loadsnap.plans.current import PRICE_CURRENT_SQL, PRODUCT_MARKET_PRICE_CURRENT_SQL, SALES_CURRENT_SQL
 
 PRICE_GROUP = ("product_code", "channel", "location_code", "price_type", "currency")
@@ -117,6 +117,35 @@ def price_vs_market_price(market_price: DataFrame, price: DataFrame) -> DataFram
     )
 
 
+def market_price_by_price_location(market_price: DataFrame, price: DataFrame, price_location: DataFrame) -> DataFrame:
+    """Monthly market prices at each price location, and how our shelf prices compare there.
+
+    ``price_location`` is the history of the locations' names; the newest row of each counts.
+    """
+    compared = price_vs_market_price(market_price, price)
+    monthly = compared.groupBy("FiyatLokasyonID", F.floor(F.col("TarihID") / 100).cast("int").alias("month")).agg(
+        F.count("*").alias("observations"),
+        F.count_distinct("UrunKod").alias("products"),
+        (F.sum("PiyasaTLTutar").cast("double") / F.count("*")).alias("avg_market_price"),
+        F.count("gap_ratio").alias("compared"),
+        F.avg("gap_ratio").alias("avg_gap_ratio"),
+        F.count_if(F.col("gap_ratio").isNotNull() & (F.col("PiyasaTLTutar") < F.col("our_price"))).alias("undercut"),
+    )
+    named = ["price_location_name", "city", "channel"]
+    names = latest_per_key(price_location, ["FiyatLokasyonID"], columns=["FiyatLokasyonID", *named])
+    return monthly.join(names, "FiyatLokasyonID", "left").select(
+        "FiyatLokasyonID",
+        "month",
+        *named,
+        "observations",
+        "products",
+        "avg_market_price",
+        "compared",
+        "avg_gap_ratio",
+        "undercut",
+    )
+
+
 def price_period_islands(price: DataFrame) -> DataFrame:
     """Touching or overlapping periods of the same price merged into continuous islands."""
     periods = price.where(
@@ -182,6 +211,20 @@ LEFT JOIN (
 WHERE m.TarihID IS NOT NULL AND m.UrunKod IS NOT NULL AND m.PiyasaTLTutar IS NOT NULL
 """
 
+MARKET_PRICE_BY_PRICE_LOCATION_SQL = f"""
+SELECT m.FiyatLokasyonID, m.month, l.price_location_name, l.city, l.channel, m.* EXCLUDE (FiyatLokasyonID, month)
+FROM (
+  SELECT FiyatLokasyonID, (TarihID // 100)::INTEGER AS month, count(*) AS observations,
+         count(DISTINCT UrunKod) AS products, sum(PiyasaTLTutar)::DOUBLE / count(*) AS avg_market_price,
+         count(gap_ratio) AS compared, avg(gap_ratio) AS avg_gap_ratio,
+         count_if(gap_ratio IS NOT NULL AND PiyasaTLTutar < our_price) AS undercut
+  FROM ({PRICE_VS_MARKET_PRICE_SQL}) x GROUP BY 1, 2) m
+LEFT JOIN (
+  SELECT * FROM input_price_location
+  QUALIFY row_number() OVER (PARTITION BY FiyatLokasyonID ORDER BY load_date DESC NULLS LAST,
+    price_location_name DESC NULLS LAST, city DESC NULLS LAST, channel DESC NULLS LAST) = 1) l USING (FiyatLokasyonID)
+"""
+
 PRICE_PERIOD_ISLANDS_SQL = f"""
 WITH p AS (
   SELECT product_code, channel, location_code, price_type, currency, price, start_date_id, end_date_id,

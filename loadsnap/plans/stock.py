@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from loadsnap.functions.normalize import date_from_id, ratio
 from loadsnap.operators.latest import latest_per_key
-from loadsnap.plans.current import INVENTORY_CURRENT_SQL, SALES_CURRENT_SQL
+from loadsnap.plans.current import INVENTORY_CURRENT_SQL, SALES_CURRENT_SQL, SUPPLIER_CURRENT_SQL
 
 COVER_WINDOW_DAYS = 28
+# Smaller orders are rounding errors.
+SMALLEST_ORDER = 0.000001
 
 
 def _positions(inventory: DataFrame) -> DataFrame:
@@ -93,6 +95,34 @@ def stock_cover_days(inventory: DataFrame, sales: DataFrame, window_days: int =
     )
 
 
+def replenishment_proposal(inventory: DataFrame, sales: DataFrame, supplier: DataFrame) -> DataFrame:
+    """What to order per store and product, and from whom, so that stock lasts until the delivery.
+
+    The supplier with the shortest lead time delivers; the order covers the average daily sales until
+    then, less the stock. Without a usable supplier the order is NULL, so that the gap is seen.
+    """
+    usable = supplier.where("product_id is not null and supplier_code is not null and leadtime >= 0")
+    fastest = usable.groupBy(F.col("product_id").alias("product_code")).agg(
+        F.min(F.struct("leadtime", "supplier_code")).alias("best")
+    )
+    needed = F.col("avg_daily_quantity") * F.col("best.leadtime") - F.col("stock_quantity")
+    return (
+        stock_cover_days(inventory, sales)
+        .drop("cover_days")
+        .join(fastest, "product_code", "left")
+        .select(
+            "location_code",
+            "product_code",
+            "stock_date",
+            "stock_quantity",
+            "avg_daily_quantity",
+            "best.supplier_code",
+            "best.leadtime",
+            F.when(needed < SMALLEST_ORDER, 0.0).otherwise(needed).alias("order_quantity"),
+        )
+    )
+
+
 def stockout_days(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     out = (
         inventory.where(
@@ -155,6 +185,18 @@ SELECT *, CASE WHEN avg_daily_quantity > 0 THEN stock_quantity / avg_daily_quant
 FROM j
 """
 
+REPLENISHMENT_PROPOSAL_SQL = f"""
+SELECT c.location_code, c.product_code, c.stock_date, c.stock_quantity, c.avg_daily_quantity,
+       s.supplier_code, s.leadtime,
+       CASE WHEN avg_daily_quantity * leadtime - stock_quantity < 0.000001 THEN 0.0
+            ELSE avg_daily_quantity * leadtime - stock_quantity END AS order_quantity
+FROM ({STOCK_COVER_DAYS_SQL}) c
+LEFT JOIN (
+  SELECT * FROM ({SUPPLIER_CURRENT_SQL}) x WHERE supplier_code IS NOT NULL AND leadtime >= 0
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY leadtime, supplier_code) = 1) s
+  ON s.product_id = c.product_code
+"""
+
 STOCKOUT_DAYS_SQL = f"""
 SELECT i.location_code, i.product_code, count(*) AS stockout_days, count(s.sales_date) AS days_with_sales
 FROM ({INVENTORY_CURRENT_SQL}) i

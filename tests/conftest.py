@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = (
     "input_sales", "input_inventory", "input_price", "input_product", "input_product_market_price",
     "input_promotion", "input_supplier", "input_location", "input_passenger",
-    "input_employee_count", "input_cash_register_count", "input_location_area", "events",
+    "input_employee_count", "input_cash_register_count", "input_location_area", "input_price_location", "events",
 )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loadsnap.jobs import reports as jobs
-from loadsnap.plans import kpis, master_reports, pricing, promotions, sales_reports, stock
+from loadsnap.plans import facts, kpis, master_reports, pricing, promotions, sales_reports, stock
 
 CASES = [
     ("daily_sales_by_location", sales_reports.DAILY_SALES_BY_LOCATION_SQL),
@@ -39,6 +39,9 @@ CASES = [
     ("price_vs_market_price", pricing.PRICE_VS_MARKET_PRICE_SQL),
     ("price_period_islands", pricing.PRICE_PERIOD_ISLANDS_SQL),
     ("promotion_uplift", promotions.PROMOTION_UPLIFT_SQL),
+    ("replenishment_proposal", stock.REPLENISHMENT_PROPOSAL_SQL),
+    ("market_price_by_price_location", pricing.MARKET_PRICE_BY_PRICE_LOCATION_SQL),
+    ("store_product_day_facts", facts.STORE_PRODUCT_DAY_FACTS_SQL),
 ]
 
 
