@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from hypothesis import HealthCheck, given, settings
@@ -68,6 +69,17 @@ def test_csv_loads_match_columns_by_their_own_header(spark, scratch_dir):
     assert got == [("A", 1, 10), ("B", 2, 20), ("C", None, None)]
 
 
+def test_text_of_loads_stays_as_it_is(spark, scratch_dir):
+    texts = {"csv": 'k,t\n1," a, ""b""\nc "\n2,""\n3,\n', "json": '{"k": 1, "t": " a, \\"b\\"\\nc "}\n{"k": "2 ", "t": ""}\n{"k": 3}\n'}
+    target = StructType([StructField("k", IntegerType()), StructField("t", StringType())])
+    for fmt, text in texts.items():
+        os.mkdir(f"{scratch_dir}/{fmt}")
+        with open(f"{scratch_dir}/{fmt}/load.{fmt}", "w") as f:
+            f.write(text)
+        got = sorted(tuple(r) for r in read_loads(spark, f"{scratch_dir}/{fmt}", target, fmt).collect())
+        assert got == [(1, ' a, "b"\nc '), (2, ""), (3, None)], fmt
+
+
 def test_json_loads_ignore_the_case_of_names(spark, scratch_dir):
     for name, text in {"a": '{"k": "A", "qty": 1}\n', "b": '{"K": "B", "QTY": "2", "more": [1]}\n'}.items():
         with open(f"{scratch_dir}/{name}.json", "w") as f:
