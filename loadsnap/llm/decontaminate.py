@@ -7,7 +7,9 @@
    differ most. It covers the benchmark's own passages and those of the corpus that hold about as much
    benchmark vocabulary; the rest could only add directions in which nothing is sought. Tasks add up their
    share of a small sketch, from which the directions follow.
-4. In the space of these directions every passage is compared with every benchmark item by cosine.
+4. In the space of these directions every passage is compared with every benchmark item by cosine. An item
+   shorter than a block meets passages of about its own length, in which other words cannot outweigh it.
+   A place that repeats an item's most telling run of words is compared as well, so no verbatim copy is missed.
 5. Candidates are confirmed on the words: the longest common subsequence must cover most of the item, or a
    little less if the item's answer is there too.
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -26,10 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsnap.llm.tables import read_table, saved, without
-from loadsnap.llm.words import per_text
+from loadsnap.llm.words import per_text, runs
 
 #: Passages are two neighbouring blocks of this many words, so each block is in two passages.
 HALF = 16
+#: Blocks for items by length: an item is compared in the longest blocks that it fills.
+HALVES = (HALF, 8, 4, 2, 1)
 #: Directions that are kept, and items compared at once.
 RANK, ITEMS = 96, 2000
 #: Words in more than this share of all blocks have no weight.
@@ -39,6 +44,8 @@ VERY_COMMON = 0.1
 COSINE, ALONG, WEIGHT = 0.5, 0.4, 0.4
 #: How often the benchmark's own passages count among those of the corpus, to be well represented.
 OWN = 20
+#: Words in an item's most telling run, or all of a shorter item.
+RUN = 8
 #: Share of an item's words that must be found in their order; with the answer there, less is enough.
 COMMON, COMMON_WITH_ANSWER = 0.8, 0.65
 #: The answer of an item without one is its last words.
@@ -92,12 +99,12 @@ def _chunks(batch: pa.RecordBatch, kind: np.dtype) -> Iterator[tuple[list, np.nd
         yield ids, np.frombuffer(b"".join(texts), kind), np.array([len(t) // kind.itemsize for t in texts])
 
 
-def _blocks(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start of each block of ``HALF`` words, and the document it belongs to."""
-    n = -(-lengths // HALF)
+def _blocks(lengths: np.ndarray, half: int = HALF) -> tuple[np.ndarray, np.ndarray]:
+    """Start of each block of ``half`` words, and the document it belongs to."""
+    n = -(-lengths // half)
     owner = np.repeat(np.arange(len(lengths)), n)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
-    return (np.cumsum(lengths) - lengths)[owner] + within * HALF, owner
+    return (np.cumsum(lengths) - lengths)[owner] + within * half, owner
 
 
 def _passages(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
@@ -129,6 +136,18 @@ def item_passages(items: list[Item]) -> tuple[list[list[int]], np.ndarray]:
     return [words for words, _ in cut], np.array([i for _, i in cut])
 
 
+def telling_runs(items: list[Item], weights: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Hash, item and place in the item of each item's heaviest run, by the length of the run and in order of hash."""
+    by_length: dict[int, list[tuple]] = {}
+    for i, item in enumerate(items):
+        n = min(RUN, len(item.words))
+        words = np.array(item.words)
+        at = int(np.convolve(weights[words], np.ones(n), "valid").argmax())
+        by_length.setdefault(n, []).append((int(runs(words[at : at + n].astype(np.uint64), n)[0]), i, at))
+    kinds = np.uint64, np.int64, np.int64
+    return {n: tuple(np.array(c, k) for c, k in zip(zip(*sorted(found)), kinds)) for n, found in by_length.items()}
+
+
 def word_weights(texts: DataFrame, size: int, kind: np.dtype) -> np.ndarray:
     """log(blocks / blocks with the word) for each word number; 0 for very common and other words."""
 
@@ -213,24 +232,50 @@ def search(texts: DataFrame, items: list[Item], weights: np.ndarray, basis: np.n
     lengths_q = np.linalg.norm(queries, axis=1) + 1e-9
     units = (queries / lengths_q[:, None]).T
     weights_q = np.array([squares[words].sum() for words in asked])
+    halves = np.array([next(h for h in HALVES if len(items[i].words) >= h) for i in owners])
+    by_half = [(h, np.flatnonzero(halves == h)) for h in HALVES if (halves == h).any()]
+
+    def near_passages(words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+        """Document, start, end, item and cosine of each passage that is near an item's."""
+        for half, some in by_half:
+            starts, owner = _blocks(lengths, half)
+            ends = np.minimum(starts + 2 * half, np.cumsum(lengths)[owner])
+            held = _passages(_block_sums(squares, weights, words, starts), owner)[:, None]
+            passages = _passages(_block_sums(place, weights, words, starts), owner)
+            along = passages @ units[:, some]
+            size = np.linalg.norm(passages, axis=1)[:, None]
+            near = (along >= COSINE * size) & (along >= ALONG * lengths_q[some]) & (held >= WEIGHT * weights_q[some])
+            for p, q in zip(*np.nonzero(near & (size > 0))):
+                yield owner[p], starts[p], ends[p], owners[some[q]], float(along[p, q] / size[p, 0])
+
+    telling = telling_runs(items, weights)
+    wholes = [place[item.words].sum(0) for item in items]
+
+    def copied_runs(words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+        """The same for each place that holds an item's most telling run."""
+        ends = np.cumsum(lengths)
+        for n, (hashes, of, at) in telling.items():
+            here = runs(words.astype(np.uint64), n)
+            places = np.flatnonzero(np.isin(here, hashes))
+            first, last = (np.searchsorted(hashes, here[places], side) for side in ("left", "right"))
+            for p, a, b in zip(places, first, last):
+                doc = np.searchsorted(ends, p, "right")
+                for i, before in zip(of[a:b], at[a:b]):
+                    start = max(p - before, ends[doc] - lengths[doc])
+                    end = min(p - before + len(items[i].words), ends[doc])
+                    passage = place[words[start:end]].sum(0)
+                    cosine = passage @ wholes[i] / (np.linalg.norm(passage) * np.linalg.norm(wholes[i]) + 1e-9)
+                    yield doc, start, end, i, float(cosine)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[tuple, tuple] = {}
             for ids, words, lengths in _chunks(batch, kind):
-                starts, owner = _blocks(lengths)
-                held = _passages(_block_sums(squares, weights, words, starts), owner)[:, None]
-                passages = _passages(_block_sums(place, weights, words, starts), owner)
-                along = passages @ units
-                size = np.linalg.norm(passages, axis=1)[:, None]
-                near_enough = (along >= COSINE * size) & (along >= ALONG * lengths_q) & (held >= WEIGHT * weights_q)
                 begins, ends = np.cumsum(lengths) - lengths, np.cumsum(lengths)
-                for p, q in zip(*np.nonzero(near_enough & (size > 0))):
-                    item, doc = items[owners[q]], owner[p]
-                    reach = len(item.words)
-                    near = words[max(begins[doc], starts[p] - reach) : min(ends[doc], starts[p] + 2 * HALF + reach)]
+                for doc, start, end, i, cosine in chain(near_passages(words, lengths), copied_runs(words, lengths)):
+                    item, reach = items[i], len(items[i].words)
+                    near = words[max(begins[doc], start - reach) : min(ends[doc], end + reach)]
                     if leak := _confirm(item, near.tolist()):
-                        cosine = float(along[p, q] / size[p, 0])
                         key = ids[doc], item.key
                         found[key] = max(found.get(key, (0.0, 0.0, False)), (leak[0], cosine, leak[1]))
             rows = [(*key, cosine, share, answered) for key, (share, cosine, answered) in found.items()]

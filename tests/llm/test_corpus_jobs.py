@@ -80,6 +80,16 @@ def test_leaks_word_for_word_and_reworded(spark, docs, prose):
     assert find_leaks(docs(texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_among_other_benchmark_words(spark, docs, prose):
+    texts = [prose(120) for _ in range(300)]
+    items = [" ".join(texts[i].split()[40 : 46 + i % 7]) for i in range(150)]
+    hosts = [t.split() for t in texts[150:]]
+    texts[150:] = [" ".join([*h[: 50 + i % 16], items[i], *h[50 + i % 16 :]]) for i, h in enumerate(hosts)]
+    benchmark = spark.createDataFrame([*enumerate([*items, *(prose(40) for _ in range(50))])], "item_id long, text string")
+    found = {(r[0], r[1]) for r in find_leaks(docs(texts), benchmark).collect()}
+    assert {(i, i) for i in range(150)} | {(150 + i, i) for i in range(150)} <= found
+
+
 def test_mix_meets_targets(docs, prose):
     sizes = [(i * 37) % 90 + 1 for i in range(1200)]
     sources = ["a" if i < 700 else "b" if i < 900 else None if i < 1000 else "c" for i in range(1200)]
