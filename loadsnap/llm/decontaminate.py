@@ -42,8 +42,9 @@ VERY_COMMON = 0.1
 #: A candidate's least cosine to an item's passage, its length along that passage's direction as a share of
 #: the passage's own, and its squared weights as a share of the passage's.
 COSINE, ALONG, WEIGHT = 0.5, 0.4, 0.4
-#: How often the benchmark's own passages count among those of the corpus, to be well represented.
-OWN = 20
+#: Weight of the benchmark's own passages for each unit of weight of the corpus passages that are covered. A
+#: share, so that the benchmark is as well represented in a large corpus as in a small one.
+OWN = 4
 #: Words in an item's most telling run, or all of a shorter item.
 RUN = 8
 #: Share of an item's words that must be found in their order; with the answer there, less is enough.
@@ -178,7 +179,7 @@ def directions(
 ) -> np.ndarray:
     """The leading right singular vectors of the passages-by-words matrix A, one row per word.
 
-    With a random matrix R, each task sums up A'A R over its passages. From the total the Nystrom formula
+    With a random matrix R, each task sums up A'A R over its passages, and under word 0 their weight. From the total the Nystrom formula
     gives the singular vectors without another pass.
     """
     size, rank = len(weights), min(rank, len(weights))
@@ -191,9 +192,13 @@ def directions(
     def add(total: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> None:
         starts, owner = _blocks(lengths)
         ends = np.minimum(starts + 2 * HALF, np.cumsum(lengths)[owner])
-        for p in np.flatnonzero(_passages(_block_sums(squares, weights, words, starts), owner) >= enough):
+        held = _passages(_block_sums(squares, weights, words, starts), owner)
+        covered = np.flatnonzero(held >= enough)
+        counted = total[0, 0] + held[covered].sum()
+        for p in covered:
             passage = words[starts[p] : ends[p]]
             np.add.at(total, passage, seen[passage].sum(0))
+        total[0] = counted
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, rank))
@@ -207,8 +212,10 @@ def directions(
     sums = texts.mapInArrow(sketch, schema).groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).toPandas()
     y = np.zeros((size, rank))
     y[sums["word"]] = sums[columns].to_numpy()
+    own = sum(squares[words].sum() for words in asked)
+    times = OWN * y[0, 0] / own if y[0, 0] else 1.0
     for words in asked:
-        np.add.at(y, words, OWN * seen[words].sum(0))
+        np.add.at(y, words, times * seen[words].sum(0))
     y *= weights[:, None]
     values, vectors = np.linalg.eigh((random.T @ y + y.T @ random) / 2)
     good = values > 1e-9 * max(values.max(), 1e-300)

@@ -9,7 +9,7 @@ import numpy as np
 
 from loadsnap.llm.chat import depths, link_tool_calls
 from loadsnap.llm.cuckoo import CuckooFilter
-from loadsnap.llm.decontaminate import common_words, find_leaks
+from loadsnap.llm.decontaminate import common_words, directions, find_leaks
 from loadsnap.llm.line_dedup import add_documents, drop_repeated_lines, index_lines, remove_documents
 from loadsnap.llm.mixing import mix
 from loadsnap.llm.near_dedup import near_duplicates
@@ -81,13 +81,24 @@ def test_leaks_word_for_word_and_reworded(spark, docs, prose):
 
 
 def test_short_items_are_found_among_other_benchmark_words(spark, docs, prose):
-    texts = [prose(120) for _ in range(300)]
-    items = [" ".join(texts[i].split()[40 : 46 + i % 7]) for i in range(150)]
-    hosts = [t.split() for t in texts[150:]]
-    texts[150:] = [" ".join([*h[: 50 + i % 16], items[i], *h[50 + i % 16 :]]) for i, h in enumerate(hosts)]
-    benchmark = spark.createDataFrame([*enumerate([*items, *(prose(40) for _ in range(50))])], "item_id long, text string")
+    items = [prose(6 + i % 7) for i in range(150)]
+    hosts = [prose(120).split() for _ in items]
+    texts = [" ".join([*h[: 50 + i % 16], items[i], *h[50 + i % 16 :]]) for i, h in enumerate(hosts)]
+    benchmark = spark.createDataFrame([*enumerate([*items, *(prose(60) for _ in range(150))])], "item_id long, text string")
     found = {(r[0], r[1]) for r in find_leaks(docs(texts), benchmark).collect()}
-    assert {(i, i) for i in range(150)} | {(150 + i, i) for i in range(150)} <= found
+    assert {(i, i) for i in range(150)} <= found
+
+
+def test_directions_do_not_depend_on_the_size_of_the_corpus(spark):
+    draw = np.random.default_rng(4)
+    rows = [(i, draw.integers(1, 200, 64).astype(np.int16).tobytes()) for i in range(60)]
+    texts = spark.createDataFrame(rows, "id long, words binary")
+    asked, weights = draw.integers(1, 200, (20, 30)).tolist(), np.r_[0, draw.uniform(1, 5, 199)]
+    one, many = (
+        directions(t, asked, weights, np.dtype(np.int16), rank=12)
+        for t in (texts, texts.crossJoin(spark.range(50).select("id").toDF("copy")).select("id", "words"))
+    )
+    assert np.allclose(one @ one.T, many @ many.T, atol=1e-6)
 
 
 def test_mix_meets_targets(docs, prose):
