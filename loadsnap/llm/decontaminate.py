@@ -1,8 +1,8 @@
 """Find documents that hold passages of a benchmark, word for word or reworded.
 
 1. Texts become sequences of benchmark words (0 for any other word), stored once for all later steps.
-2. Counts over all passages of the corpus give each word its weight (TF-IDF). Very common words, which any
-   two texts share, have none.
+2. Counts over all passages of the corpus give each word its weight (TF-IDF). Very common words take theirs from the
+   benchmark's passages: little if any two texts share them, much if copies of one item made them common.
 3. A randomised singular value decomposition of the weighted passages finds the directions in which they
    differ most. It covers the benchmark's own passages and those of the corpus that hold about as much
    benchmark vocabulary; the rest could only add directions in which nothing is sought. Tasks add up their
@@ -37,7 +37,7 @@ HALF = 16
 HALVES = (HALF, 8, 4, 2, 1)
 #: Directions that are kept, and items compared at once.
 RANK, ITEMS = 96, 2000
-#: Words in more than this share of all blocks have no weight.
+#: Words in more than this share of all blocks are weighed by the benchmark alone.
 VERY_COMMON = 0.1
 #: A candidate's least cosine to an item's passage, its length along that passage's direction as a share of
 #: the passage's own, and its squared weights as a share of the passage's.
@@ -149,8 +149,11 @@ def telling_runs(items: list[Item], weights: np.ndarray) -> dict[int, tuple[np.n
     return {n: tuple(np.array(c, k) for c, k in zip(zip(*sorted(found)), kinds)) for n, found in by_length.items()}
 
 
-def word_weights(texts: DataFrame, size: int, kind: np.dtype) -> np.ndarray:
-    """log(blocks / blocks with the word) for each word number; 0 for very common and other words."""
+def word_weights(texts: DataFrame, asked: list[list[int]], size: int, kind: np.dtype) -> np.ndarray:
+    """log(blocks / blocks with the word) for each word number, 0 for other words.
+
+    For very common words the benchmark's passages, ``asked``, are counted instead of blocks.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(size, np.int64)
@@ -169,7 +172,9 @@ def word_weights(texts: DataFrame, size: int, kind: np.dtype) -> np.ndarray:
     n = np.zeros(size)
     n[counts["word"]] = counts["n"]
     weights = np.log((n[0] + 1) / np.maximum(n, 1))
-    weights[n > VERY_COMMON * max(n[0], 100)] = 0
+    common = n > VERY_COMMON * max(n[0], 100)
+    own = np.bincount(np.concatenate([np.unique(words) for words in asked]), minlength=size)
+    weights[common] = np.log((len(asked) + 1) / np.maximum(own[common], 1))
     weights[0] = 0
     return weights
 
@@ -325,8 +330,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
         if items:
             texts = saved(per_text(narrow, numbered, "words binary", "id", text), "benchmark-words")
-            weights = word_weights(texts, len(numbers) + 1, kind)
-            results.append(search(texts, items, weights, directions(texts, item_passages(items)[0], weights, kind), kind))
+            asked_words = item_passages(items)[0]
+            weights = word_weights(texts, asked_words, len(numbers) + 1, kind)
+            results.append(search(texts, items, weights, directions(texts, asked_words, weights, kind), kind))
     if not results:
         nothing = "cast(null as long) item_id, 0d similarity, 0d common_share, false has_answer"
         results = [narrow.limit(0).selectExpr("id", *nothing.split(", "))]

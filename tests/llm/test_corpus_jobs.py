@@ -89,6 +89,19 @@ def test_short_items_are_found_among_other_benchmark_words(spark, docs, prose):
     assert {(i, i) for i in range(150)} <= found
 
 
+def test_an_item_in_a_third_of_all_documents_is_found(spark, docs, prose):
+    items = [prose(20) for _ in range(30)]
+    copies = []
+    for i in range(100):
+        words = items[0].split()
+        words[i % 6 :: 6] = ["changed"] * len(words[i % 6 :: 6])
+        copies.append(" ".join([prose(1 + i % 5), *words, prose(4)]))
+    texts = copies + [prose(28) for _ in range(200)]
+    leaks = find_leaks(docs(texts), spark.createDataFrame([*enumerate(items)], "item_id long, text string"))
+    expected = {i for i, t in enumerate(copies) if common_words(items[0].split(), t.split()) >= 16}
+    assert len(expected) > 60 and expected <= {r["doc_id"] for r in leaks.where("item_id = 0").collect()}
+
+
 def test_directions_do_not_depend_on_the_size_of_the_corpus(spark):
     draw = np.random.default_rng(4)
     rows = [(i, draw.integers(1, 200, 64).astype(np.int16).tobytes()) for i in range(60)]
