@@ -11,8 +11,8 @@ It is 1 if the term stands only in documents that hold the value, and 0 if the t
 independent. Terms at or above a threshold are reported beside the value they disclose, and
 ``sanitised`` replaces values by their kind and removes or generalises such terms.
 
-Only terms near a value (``CONTEXT`` characters on either side) are judged, so the number of
-pairs grows with the text and not with the square of a document's length.
+All terms of a document are judged against every value in it that enough documents hold, however
+far apart they stand. Spellings of a value that differ in case or separators are one value.
 """
 
 from __future__ import annotations
@@ -52,8 +52,6 @@ PERSONAL = (
 )
 KINDS = tuple(p.kind for p in PERSONAL)
 
-#: Characters before and after a value in which its telling terms are sought.
-CONTEXT = 80
 #: Terms: runs of letters and digits; ASCII letters are compared in lower case.
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]{2,}"
 #: Disclosure from which a term is reported, and the documents that must hold both it and the
@@ -65,15 +63,14 @@ def _digits(match: Column) -> Column:
     return F.regexp_replace(match, r"[^0-9]", "")
 
 
-def _context(text: Column, span: Column) -> Column:
-    """Whole words on either side of a span."""
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
-    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT))
-    return F.concat_ws(
-        " ",
-        F.when(span["start"] > CONTEXT, F.regexp_replace(before, r"^\S*", "")).otherwise(before),
-        F.when(F.length(after) == CONTEXT, F.regexp_replace(after, r"\S*$", "")).otherwise(after),
-    )
+def _values(found: DataFrame) -> DataFrame:
+    """The distinct values of each key, without case and, in numbers, without separators."""
+
+    def plain(span: Column) -> Column:
+        number = span["kind"].isin("card", "phone")
+        return F.concat_ws(":", span["kind"], F.when(number, _digits(span["match"])).otherwise(F.lower(span["match"])))
+
+    return found.select("key", F.explode(F.transform("spans", plain)).alias("value")).distinct()
 
 
 def _terms(text: Column) -> Column:
@@ -88,17 +85,20 @@ def telling_terms(
     ``docs`` (key, text) is the whole corpus; ``found`` (key, text, spans) holds the personal data
     in it. Rows that share a key count as one document.
     """
-    held = found.select("key", "text", F.explode("spans").alias("span")).select(
-        "key", F.col("span.match").alias("value"), _context(F.col("text"), F.col("span")).alias("near")
-    )
-    values = (
-        held.select("key", "value").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    ).where(F.col("with_value") >= support)
+    held = saved(_values(found), "values")
+    values = held.groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") >= support)
+    values = saved(values, "common-values")
+    by_key = held.join(small_side(values), "value").groupBy(F.col("key").alias("of"))
+    by_key = by_key.agg(F.collect_list(F.struct("value", "with_value")).alias("values"))
+    # One row for each document, so that its pairs are distinct and are counted before they are sent.
     pairs = (
-        held.join(values, "value")
-        .select("key", "value", "with_value", F.explode(_terms(F.col("near"))).alias("term"))
-        .distinct()
-        .groupBy("value", "with_value", "term")
+        found.where("text is not null")
+        .join(by_key, F.col("key").eqNullSafe(F.col("of")))
+        .groupBy("key")
+        .agg(F.first("values").alias("values"), F.array_distinct(F.flatten(F.collect_list(_terms(F.col("text"))))).alias("terms"))
+        .select("values", F.explode("terms").alias("term"))
+        .select("term", F.explode("values").alias("of"))
+        .groupBy("of.value", "of.with_value", "term")
         .agg(F.count("*").alias("both"))
         .where(F.col("both") >= support)
     )
@@ -133,8 +133,7 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     found = saved(found, "personal-data")
     terms = telling_terms(docs, found)
     by_doc = (
-        found.select("key", F.explode("spans.match").alias("value"))
-        .distinct()
+        _values(found)
         .join(terms, "value")
         .groupBy("key")
         .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
