@@ -229,6 +229,9 @@ def directions(
 
 def _confirm(item: Item, near: list[int]) -> tuple[float, bool] | None:
     """Share of common words and whether the answer is there, if they are enough for a leak."""
+    missing = len(set(item.words).difference(near))
+    if (len(item.words) - missing) / len(item.words) < COMMON_WITH_ANSWER:
+        return None  # in whatever order the others stand
     share = common_words(item.words, near) / len(item.words)
     if share < COMMON_WITH_ANSWER:
         return None
@@ -249,11 +252,14 @@ def search(texts: DataFrame, items: list[Item], weights: np.ndarray, basis: np.n
 
     def near_passages(words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
         """Document, start, end, item and cosine of each passage that is near an item's."""
+        fine, _ = _blocks(lengths, by_half[-1][0])
+        fine_held, fine_sums = (_block_sums(table, weights, words, fine) for table in (squares, place))
         for half, some in by_half:
             starts, owner = _blocks(lengths, half)
+            first = np.searchsorted(fine, starts)  # longer blocks are sums of the shortest
             ends = np.minimum(starts + 2 * half, np.cumsum(lengths)[owner])
-            held = _passages(_block_sums(squares, weights, words, starts), owner)[:, None]
-            passages = _passages(_block_sums(place, weights, words, starts), owner)
+            held = _passages(np.add.reduceat(fine_held, first), owner)[:, None]
+            passages = _passages(np.add.reduceat(fine_sums, first), owner)
             along = passages @ units[:, some]
             size = np.linalg.norm(passages, axis=1)[:, None]
             near = (along >= COSINE * size) & (along >= ALONG * lengths_q[some]) & (held >= WEIGHT * weights_q[some])
