@@ -20,7 +20,7 @@ _BASE = 0x9E3779B97F4A7C15
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first n powers of the base and of its inverse, modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
@@ -50,7 +50,7 @@ def word_hashes(data: bytes) -> np.ndarray:
     text = np.frombuffer(data, np.uint8)
     edges = np.flatnonzero(np.diff(~SPACE[text], prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _power_tables(len(text))
+    power, inverse = power_tables(len(text))
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum(_BYTE[text] * power[: len(text)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
