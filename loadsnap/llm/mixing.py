@@ -98,15 +98,15 @@ def _settle(state: Column, new: Column, seed: int, kind: str) -> Column:
 def round_copies(wanted: DataFrame, seed: int = 0) -> DataFrame:
     """Round ``part``, a fraction from 0 to 1, to 0 or 1 for every row (source, id, size, n_docs, part).
 
+    The random draws follow from ``id`` and ``size``, or from ``draw`` instead of ``id`` if there is such a column.
     Returns source, id, size and ``extra``. Within a source the sum of size * part is kept to within
     one row. Rounds go on until every source is one block, so their number is that of the digits of
     the largest source to the base ``BLOCK``.
     """
     kind = ITEM.format(wanted.schema["id"].dataType.simpleString())
     largest = wanted.agg(F.max("n_docs")).first()[0] or 0
-    items = wanted.select(
-        "source", "n_docs", F.struct("size", F.xxhash64("id", "size", F.lit(seed)), "id", "part").cast(kind).alias("item")
-    )
+    draw = F.xxhash64("draw" if "draw" in wanted.columns else "id", "size", F.lit(seed))
+    items = wanted.select("source", "n_docs", F.struct("size", draw, "id", "part").cast(kind).alias("item"))
     results, width, turn = [], BLOCK, 0
     while True:
         blocks = F.ceil(F.col("n_docs") / width)
@@ -142,17 +142,21 @@ def mix(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    draw: str | None = None,
 ) -> DataFrame:
     """How often the mix takes each row of ``docs``: key, source, size, source_size, target, copies, taken.
 
     ``size`` and ``taken`` count words. A NULL or empty text has size 0 and is not copied; NULL is a
     source of its own. Repeated rows are separate documents; other columns are ignored. The same
-    rows give the same mix, whatever their order and partitioning.
+    rows give the same mix, whatever their order and partitioning. If ``draw`` is given, the random draws follow
+    from that column and not from the key.
     """
+    more = ["draw"] if draw else []
     sizes = docs.select(
         F.col(key).alias("id"),
         F.col(source).alias("source"),
         F.coalesce(F.size(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))), F.lit(0)).cast("long").alias("size"),
+        *([F.col(draw).alias("draw")] if draw else []),
     ).withColumn("size", F.greatest("size", F.lit(0)))
     sizes = saved(sizes, "document-sizes")
     targets = saved(source_targets(sizes, weights, share, most), "source-targets")
@@ -161,7 +165,7 @@ def mix(
     wanted = (
         sizes.withColumnRenamed("source", "from")
         .join(small_side(targets), F.col("from").eqNullSafe(F.col("source")))
-        .select("source", "id", "size", "n_docs", F.greatest(per_doc - sure, F.lit(0.0)).alias("part"))
+        .select("source", "id", "size", "n_docs", F.greatest(per_doc - sure, F.lit(0.0)).alias("part"), *more)
     )
     some = round_copies(wanted.where("size > 0"))
     none = wanted.where("size = 0").select("source", "id", "size", F.lit(0).alias("extra"))
@@ -187,8 +191,12 @@ def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix with ``copies``, how often each is to be used; the rest is left out."""
-    taken = mix(docs, WEIGHTS, SHARE, MOST).where("copies > 0")
-    taken = saved(taken.groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies")), "mix")
-    kept = docs.drop("copies").join(small_side(taken), F.col("doc_id") == F.col("taken_id"))
-    return kept.withColumnRenamed("taken_copies", "copies").drop("taken_id")
+    """The rows of ``docs`` that the mix uses, with ``copies``, how often each is to be used.
+
+    Every row counts by itself, whether its ``doc_id`` is NULL, repeated or neither. Rows of texts without
+    words, and those that the mix takes no copy of, are left out.
+    """
+    rows = saved(docs.drop("copies").withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    named = rows.select("_row", "text", "source", F.xxhash64("doc_id", "text").alias("_name"))
+    taken = mix(named, WEIGHTS, SHARE, MOST, key="_row", draw="_name").where("copies > 0").select("_row", "copies")
+    return rows.join(small_side(saved(taken, "mix")), "_row").drop("_row")

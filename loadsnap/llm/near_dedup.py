@@ -15,6 +15,8 @@ more than two parts, and no two members go uncompared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +30,9 @@ from loadsnap.llm.words import per_text, runs, word_hashes
 SHINGLE = 5
 #: Two texts are linked if they share at least this percentage of all shingles of either.
 SIMILAR = 85
-#: Signature coordinates; agreeing ones that make a candidate; coordinates posted. At a similarity
-#: of 0.85, a pair agrees on fewer than 16 of 32 coordinates in 1 case of 2 million, and on none of
-#: the first 8 in 1 of 4 million.
-COORDINATES, MATCHES, POSTED = 32, 16, 8
+#: Signature coordinates, and those of them that are posted. At a similarity of 0.85, a pair agrees on none
+#: of the first 8 in 1 case of 4 million, at 0.8 in 1 of 400,000.
+COORDINATES, POSTED = 32, 8
 #: Members, and shingles of members, in one part of a posting or group.
 PART_MEMBERS, PART_SHINGLES = 2000, 1_000_000
 
@@ -84,30 +85,39 @@ def join_similar(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> li
     return links
 
 
-def linked_by_signature(sizes: np.ndarray, signatures: list[bytes]) -> list[tuple[int, int]]:
+def matches_for(similar: int) -> int:
+    """Agreeing coordinates that make a candidate: a pair just similar enough has fewer in 1 case of a million."""
+    share, missed, matches = similar / 100, 0.0, 0
+    while missed <= 1e-6:
+        missed += comb(COORDINATES, matches) * share**matches * (1 - share) ** (COORDINATES - matches)
+        matches += 1
+    return matches - 1
+
+
+def linked_by_signature(sizes: np.ndarray, signatures: list[bytes], matches: int) -> list[tuple[int, int]]:
     rows = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, COORDINATES)
 
     def similar(one: int, others: np.ndarray) -> np.ndarray:
-        return (rows[others] == rows[one]).sum(1) >= MATCHES
+        return (rows[others] == rows[one]).sum(1) >= matches
 
     return join_similar(len(rows), similar)
 
 
-def linked_by_shingles(sizes: np.ndarray, sets: list[bytes]) -> list[tuple[int, int]]:
-    """Links between sets of 64-bit hashes whose overlap reaches ``SIMILAR`` percent."""
+def linked_by_shingles(sizes: np.ndarray, sets: list[bytes], least: int) -> list[tuple[int, int]]:
+    """Links between sets of 64-bit hashes whose overlap reaches ``least`` percent."""
     numbers = np.unique(np.frombuffer(b"".join(sets), np.uint64), return_inverse=True)[1].astype(np.int32)
     ends = np.cumsum(sizes)
     own = np.split(numbers, ends[:-1])
     there = np.zeros(numbers.max() + 1, np.int32)
 
     def similar(one: int, others: np.ndarray) -> np.ndarray:
-        fits = np.minimum(sizes[others], sizes[one]) * 100 >= SIMILAR * np.maximum(sizes[others], sizes[one])
+        fits = np.minimum(sizes[others], sizes[one]) * 100 >= least * np.maximum(sizes[others], sizes[one])
         near = others[fits]
         if len(near):
             there[own[one]] = 1
             shared = np.add.reduceat(there[np.concatenate([own[i] for i in near])], np.cumsum(sizes[near]) - sizes[near])
             there[own[one]] = 0
-            fits[fits] = 100 * shared >= SIMILAR * (sizes[near] + sizes[one] - shared)
+            fits[fits] = 100 * shared >= least * (sizes[near] + sizes[one] - shared)
         return fits
 
     return join_similar(len(sizes), similar)
@@ -163,9 +173,11 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, lis
         yield rows
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similar: int = SIMILAR) -> DataFrame:
     """One row per input row: ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
+    Texts that share ``similar`` percent of all shingles of either are linked.
+
     ``component_id`` is the smallest key that links lead to, the row's own included; ``kept`` marks
     that row. A text without words is linked with nothing. Keys are integers; rows that share a key
     are one node, and rows with a NULL key are linked with nothing and kept. Other columns are ignored.
@@ -180,7 +192,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
     posted = classes.select(F.explode("posted").alias("grp"), "id", F.lit(0).alias("size"), F.col("signature").alias("data"))
-    candidates = connected_components(links_in_groups(posted, linked_by_signature))
+    candidates = connected_components(links_in_groups(posted, partial(linked_by_signature, matches=matches_for(similar))))
     candidates = saved(candidates, "candidates")
 
     chosen = small_side(candidates.select(F.col("node").alias("id"), "component"))
@@ -189,7 +201,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     members = sets.join(chosen, "id").select(
         F.col("component").alias("grp"), "id", (F.length("data") / 8).cast("long").alias("size"), "data"
     )
-    links = links_in_groups(saved(members, "shingle-sets"), linked_by_shingles)
+    links = links_in_groups(saved(members, "shingle-sets"), partial(linked_by_shingles, least=similar))
     same = named.join(classes.select(*name, F.col("id").alias("first")), ["name_1", "name_2", "size"])
     same = same.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = saved(connected_components(links.union(same)), "near-duplicates")
@@ -203,10 +215,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
-def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one document of each group of near-duplicates."""
-    gone = saved(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "copies")
-    return without(docs, gone)
+def distinct_documents(docs: DataFrame, similar: int = 80) -> DataFrame:
+    """The rows of ``docs`` with one row of each group of near-duplicates: that of the smallest ``doc_id``.
+
+    Every row counts by itself: of repeated rows one stays, and rows that share a ``doc_id`` or have none are
+    compared like all others. Rows without any words all stay.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates(rows, "_row", similar=similar).where("n_shingles > 0").select("_row", "component_id")
+    groups = groups.join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first")
+    groups = saved(groups, "groups")
+    firsts = groups.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1")
+    gone = groups.join(firsts, "component_id").where(F.col("_row") != F.col("first"))
+    return without(rows, saved(gone.select("_row"), "copies"), "_row").drop("_row")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadsnap.llm.tables import read_table
-from loadsnap.llm.words import runs, word_hashes
+from loadsnap.llm.words import mix, runs, word_hashes
 
 #: Words in a window, and in the runs that anchors are chosen from.
 WINDOW, ANCHOR = 13, 5
@@ -55,23 +55,20 @@ def _settled(ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
     new_hash = np.diff(hashes, prepend=~hashes[:1]) != 0
     new = new_hash | (np.diff(ids, prepend=ids[:1]) != 0)
     ids, hashes, first = ids[new], hashes[new], new_hash[new]
-    start = np.maximum.accumulate(np.where(first, np.arange(len(ids)), 0))
-    # The first document of a hash names its second as `other`, the rest name the first.
     alone = first & np.append(first[1:], True)
-    other = np.where(first, np.append(ids[1:], 0), ids[start])
-    meet = np.where(first, hashes, hashes ^ (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
-    columns = [meet.view(np.int64), hashes.view(np.int64), ids, pa.array(other, mask=alone)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["meet", "hash", "id", "other"])
+    own = mix(hashes ^ mix(ids.view(np.uint64)))
+    meet = np.where(first, hashes, own)
+    columns = [pa.array(ids), pa.array(meet.view(np.int64)), pa.array(hashes.view(np.int64), mask=alone)]
+    return pa.RecordBatch.from_arrays(columns, ["id", "meet", "known"])
 
 
 def in_other_documents(texts: DataFrame, hashes_of: Callable[[bytes, np.ndarray | None], np.ndarray]) -> DataFrame:
-    """``id``, ``hash``, ``low`` and ``high``: the smallest and largest id of the documents with this hash.
+    """``id``, ``hash``, and whether the hash is ``shared`` with another document and with an ``earlier`` one.
 
     ``hashes_of`` gives a text's hashes from its bytes and the third column of ``texts`` (id, text, ...).
-    The first document of a hash in a task meets those of other tasks under the hash; the others already
-    know a smaller one and go under a value of their own.
-    Only for the first document of each task are ``low`` and ``high`` those of all documents; the
-    others' are enough to tell that there is another document, and a smaller one.
+    The first document of a hash in a task meets those of other tasks under the hash. The others know
+    already that there is an earlier one, and go under a value of their own. ``known`` repeats the hash if
+    the task has seen it in several documents, and is NULL, which takes next to no room, for all others.
     """
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,13 +87,14 @@ def in_other_documents(texts: DataFrame, hashes_of: Callable[[bytes, np.ndarray
         if size:
             yield _settled(np.concatenate(ids), np.concatenate(found))
 
-    rows = texts.mapInArrow(settle, "meet long, hash long, id long, other long")
+    rows = texts.mapInArrow(settle, "id long, meet long, known long")
     same = Window.partitionBy("meet")
+    least, most = F.min("id").over(same), F.max("id").over(same)
     return rows.select(
         "id",
-        "hash",
-        F.min(F.least("id", "other")).over(same).alias("low"),
-        F.max(F.greatest("id", "other")).over(same).alias("high"),
+        F.coalesce("known", "meet").alias("hash"),
+        (F.col("known").isNotNull() | (least < most)).alias("shared"),
+        (F.coalesce(F.col("known") != F.col("meet"), F.lit(False)) | (least < F.col("id"))).alias("earlier"),
     )
 
 
@@ -137,10 +135,10 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     as an empty text. Other columns are ignored.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    shared = in_other_documents(texts, _anchors_in).where("low < high")
+    shared = in_other_documents(texts, _anchors_in).where("shared")
     shared = shared.groupBy("id").agg(F.collect_set("hash").alias("hashes"))
     # Both joins are from the left, so that they read the same shuffle of the texts.
-    windows = in_other_documents(texts.join(shared, "id", "left"), _windows_over).where("low < id")
+    windows = in_other_documents(texts.join(shared, "id", "left"), _windows_over).where("earlier")
     repeated = windows.groupBy("id").agg(F.collect_set("hash").alias("hashes"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
