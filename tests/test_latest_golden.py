@@ -65,7 +65,7 @@ def test_csv_loads_match_columns_by_their_own_header(spark, scratch_dir):
         with open(f"{scratch_dir}/{name}.csv", "w") as f:
             f.write(text)
     target = StructType([StructField("k", StringType()), StructField("qty", IntegerType()), StructField("price", IntegerType())])
-    got = sorted(tuple(r) for r in read_loads(spark, scratch_dir, target, "csv").collect())
+    got = sorted(tuple(r) for r in read_loads(spark, scratch_dir, target).collect())
     assert got == [("A", 1, 10), ("B", 2, 20), ("C", None, None)]
 
 
@@ -76,7 +76,7 @@ def test_text_of_loads_stays_as_it_is(spark, scratch_dir):
         os.mkdir(f"{scratch_dir}/{fmt}")
         with open(f"{scratch_dir}/{fmt}/load.{fmt}", "w") as f:
             f.write(text)
-        got = sorted(tuple(r) for r in read_loads(spark, f"{scratch_dir}/{fmt}", target, fmt).collect())
+        got = sorted(tuple(r) for r in read_loads(spark, f"{scratch_dir}/{fmt}", target).collect())
         assert got == [(1, ' a, "b"\nc '), (2, ""), (3, None)], fmt
 
 
@@ -85,7 +85,7 @@ def test_json_loads_ignore_the_case_of_names(spark, scratch_dir):
         with open(f"{scratch_dir}/{name}.json", "w") as f:
             f.write(text)
     target = StructType([StructField("k", StringType()), StructField("qty", IntegerType())])
-    assert sorted(tuple(r) for r in read_loads(spark, scratch_dir, target, "json").collect()) == [("A", 1), ("B", 2)]
+    assert sorted(tuple(r) for r in read_loads(spark, scratch_dir, target).collect()) == [("A", 1), ("B", 2)]
 
 
 def test_comment_metrics_examples(spark):
