@@ -146,6 +146,24 @@ def price_on_sales_date(spark: SparkSession, input_root: str) -> DataFrame:
     return pricing.price_on_sales_date(snapshot(spark, input_root, "sales"), snapshot(spark, input_root, "price"))
 
 
+def price_known_at_sale(spark: SparkSession, input_root: str) -> DataFrame:
+    return pricing.price_known_at_sale(
+        snapshot(spark, input_root, "sales"),
+        snapshot(spark, input_root, "price"),
+        TableSource(spark, input_root).read("price"),
+    )
+
+
+def price_calendar(spark: SparkSession, input_root: str, output_root: str | None = None) -> DataFrame:
+    """Write the calendar to ``<root>/price_calendar/``, replacing it, and return its rows.
+
+    ``output_root`` defaults to a new folder under the session's shared checkpoint folder.
+    """
+    path = f"{(output_root or work_dir(spark, 'prices')).rstrip('/')}/price_calendar"
+    write_snapshot(pricing.price_calendar(snapshot(spark, input_root, "price")), path)
+    return spark.read.parquet(path)
+
+
 def price_change_history(spark: SparkSession, input_root: str) -> DataFrame:
     return pricing.price_change_history(snapshot(spark, input_root, "price"))
 

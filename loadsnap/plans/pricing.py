@@ -1,8 +1,8 @@
 """Price reports: price valid on a sales day, price changes, market comparison and islands.
 
 Price periods are ``[start_date_id, end_date_id]`` in ``yyyyMMdd`` (``99991231`` = open).
-Range lookups join on the equality part of the match (product, store) and apply the date
-range as a join condition, so each sale meets only the periods of its own product and store.
+Lookups by day first resolve the overlapping periods of a product and store to a timeline
+(``operators/periods.py``), so a product with very many periods does not multiply its sales.
 """
 
 from __future__ import annotations
@@ -10,51 +10,86 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadsnap.functions.normalize import change_ratio, date_from_id, id_from_date
+from loadsnap.functions.normalize import change_ratio, date_from_id, id_from_date, null_safe_equal
 from loadsnap.operators.intervals import merge_intervals
-from loadsnap.operators.latest import keep_newest, latest_per_key
+from loadsnap.operators.latest import latest_per_key
+from loadsnap.operators.periods import look_up, resolve_periods
 from loadsnap.plans.current import PRICE_CURRENT_SQL, PRODUCT_MARKET_PRICE_CURRENT_SQL, SALES_CURRENT_SQL
+from loadsnap.plans.entities import ENTITIES
+
+#: The first of January of the year 1, in days since 1970.
+FIRST_DAY = -719162
 
 PRICE_GROUP = ("product_code", "channel", "location_code", "price_type", "currency")
 
 
+KEYS = ("product_code", "location_code", "sales_date")
+
+
+def _sold(sales: DataFrame) -> DataFrame:
+    return sales.select(*KEYS).dropna().withColumn("_day_id", id_from_date("sales_date"))
+
+
+def _list_prices(periods: DataFrame) -> DataFrame:
+    """Timeline of RETAIL list prices per product and store: of the periods over a day the last updated counts."""
+    lists = periods.where("channel = 'RETAIL' AND price_type = 'LISTE' AND product_code IS NOT NULL AND location_code IS NOT NULL")
+    best = F.struct("update_date_id", F.col("start_date_id").alias("since"), F.col("end_date_id").alias("until"), "price", "currency")
+    first, last = (F.col(c) if c in periods.columns else F.col(d) for c, d in (("_from", "start_date_id"), ("_to", "end_date_id")))
+    lists = lists.select("product_code", "location_code", first.alias("_from"), last.alias("_to"), best.alias("_best"))
+    return resolve_periods(lists, KEYS[:2], "_from", "_to", "_best")
+
+
 def price_on_sales_date(sales: DataFrame, price: DataFrame) -> DataFrame:
     """For each current sale, the RETAIL list price valid at its store on its day."""
-    keys = ["product_code", "location_code", "sales_date"]
-    sold = sales.where(
-        F.col("product_code").isNotNull() & F.col("location_code").isNotNull() & F.col("sales_date").isNotNull()
-    ).select(*keys, id_from_date("sales_date").alias("_day_id"))
-    lists = price.where(
-        (F.col("channel") == "RETAIL")
-        & (F.col("price_type") == "LISTE")
-        & F.col("product_code").isNotNull()
-        & F.col("location_code").isNotNull()
-    ).select(
-        F.col("product_code").alias("_p"),
-        F.col("location_code").alias("_l"),
-        "start_date_id",
-        "end_date_id",
-        "update_date_id",
-        F.col("price").alias("list_price"),
-        F.col("currency").alias("list_currency"),
-    )
-    candidates = sold.join(
-        lists,
-        (F.col("product_code") == F.col("_p"))
-        & (F.col("location_code") == F.col("_l"))
-        & (F.col("start_date_id") <= F.col("_day_id"))
-        & (F.col("_day_id") <= F.col("end_date_id")),
-        "left",
+    found = look_up(_sold(sales), "_day_id", KEYS[:2], listed=_list_prices(price))
+    return found.select(*KEYS, F.col("listed.price").alias("list_price"), F.col("listed.currency").alias("list_currency"))
+
+
+def price_known_at_sale(sales: DataFrame, price: DataFrame, price_history: DataFrame) -> DataFrame:
+    """For each current sale, the list price as delivered by that day, and the one that ``price`` has today.
+
+    A version of a price counts from the day of its load until that of the next version. It is asked for on days
+    that are both sales days and days of knowledge, so it can be the answer just where that time and its period
+    overlap: two time axes become one.
+    """
+    spec = ENTITIES["price"]
+    loaded = F.coalesce(id_from_date(spec.version), F.lit(0)).alias("_loaded")
+    newest = F.max(F.struct(spec.version, *spec.payload)).alias("_newest")
+    versions = spec.conform(price_history).groupBy(*spec.keys, loaded).agg(newest)
+    next_load = F.lead("_loaded").over(Window.partitionBy(*spec.keys).orderBy("_loaded"))
+    versions = versions.select(*spec.keys, "_loaded", next_load.alias("_next"), "_newest.*")
+    versions = versions.withColumn("_from", F.greatest("start_date_id", "_loaded")).withColumn(
+        "_to", F.when(F.col("_next").isNull(), F.col("end_date_id")).otherwise(F.least("end_date_id", F.col("_next") - 1))
     )
-    best = Window.partitionBy(*keys).orderBy(
-        F.col("update_date_id").desc_nulls_last(),
-        F.col("start_date_id").desc_nulls_last(),
-        F.col("end_date_id").desc_nulls_last(),
-        F.col("list_price").desc_nulls_last(),
-        F.col("list_currency").desc_nulls_last(),
+    versions = versions.where("start_date_id IS NOT NULL AND end_date_id IS NOT NULL")
+    found = look_up(_sold(sales), "_day_id", KEYS[:2], known=_list_prices(versions), listed=_list_prices(price))
+    same = null_safe_equal(*[[F.col(f"{t}.{c}") for c in ("price", "currency")] for t in ("known", "listed")])
+    return found.select(
+        *KEYS,
+        F.col("known.price").alias("known_price"),
+        F.col("known.currency").alias("known_currency"),
+        F.col("listed.price").alias("list_price"),
+        F.col("listed.currency").alias("list_currency"),
+        (~same).alias("changed"),
     )
-    chosen = keep_newest(candidates.withColumn("_version_rank", F.row_number().over(best)))
-    return chosen.select(*keys, "list_price", "list_currency")
+
+
+def price_calendar(price: DataFrame) -> DataFrame:
+    """One valid price for each day: overlapping periods of a price list resolved, equal neighbours merged.
+
+    Of the periods over a day the last updated counts, then the one that starts last, then the one that ends first.
+    """
+    group = ["product_code", "channel", "location_code", "price_type"]
+    day = lambda c: F.unix_date(date_from_id(c)) - FIRST_DAY
+    best = F.struct("update_date_id", F.col("start_date_id").alias("since"), (-F.col("end_date_id")).alias("until"), "price", "currency")
+    periods = price.select(*group, day("start_date_id").alias("_from"), day("end_date_id").alias("_to"), best.alias("_best"))
+    days = resolve_periods(periods, group, "_from", "_to", "_best")
+    date = lambda c: F.date_from_unix_date(F.col(c) + FIRST_DAY).alias(c)
+    days = days.select(*group, date("_from"), date("_to"), "_best.price", "_best.currency")
+    merged = merge_intervals(days, [*group, "price", "currency"], "_from", "_to")
+    return merged.groupBy(*group, "price", "currency", "_island").agg(
+        id_from_date(F.min("_from")).alias("valid_from"), id_from_date(F.max("_to")).alias("valid_to")
+    ).select(*group, "valid_from", "valid_to", "price", "currency")
 
 
 def price_change_history(price: DataFrame) -> DataFrame:
@@ -184,6 +219,50 @@ SELECT product_code, location_code, sales_date, list_price, list_currency FROM (
 WHERE rn = 1
 """
 
+PRICE_KNOWN_AT_SALE_SQL = f"""
+WITH listed AS ({PRICE_ON_SALES_DATE_SQL}),
+versions AS (
+  SELECT s.product_code, s.location_code, s.sales_date, p.* EXCLUDE (product_code, location_code)
+  FROM listed s JOIN input_price p ON p.product_code = s.product_code AND p.location_code = s.location_code
+   AND (p.load_date IS NULL OR p.load_date < s.sales_date + INTERVAL 1 DAY)
+  QUALIFY row_number() OVER (
+    PARTITION BY s.product_code, s.location_code, s.sales_date, channel, start_date_id, end_date_id, update_date_id
+    ORDER BY load_date DESC NULLS LAST, price_type DESC NULLS LAST, price DESC NULLS LAST, currency DESC NULLS LAST) = 1),
+known AS (
+  SELECT * FROM versions s
+  WHERE channel = 'RETAIL' AND price_type = 'LISTE' AND start_date_id <= {_DAY_ID} AND {_DAY_ID} <= end_date_id
+  QUALIFY row_number() OVER (
+    PARTITION BY product_code, location_code, sales_date
+    ORDER BY update_date_id DESC NULLS LAST, start_date_id DESC, end_date_id DESC, price DESC NULLS LAST,
+             currency DESC NULLS LAST) = 1)
+SELECT product_code, location_code, sales_date, k.price AS known_price, k.currency AS known_currency, list_price, list_currency,
+       k.price IS DISTINCT FROM list_price OR k.currency IS DISTINCT FROM list_currency AS changed
+FROM listed LEFT JOIN known k USING (product_code, location_code, sales_date)
+"""
+
+# States the days up to the last bound below the open end one by one; the open end is a day of its own.
+PRICE_CALENDAR_SQL = f"""
+WITH p AS (
+  SELECT *, try_strptime(lpad(start_date_id::VARCHAR, 8, '0'), '%Y%m%d')::DATE AS s,
+         try_strptime(lpad(end_date_id::VARCHAR, 8, '0'), '%Y%m%d')::DATE AS e
+  FROM ({PRICE_CURRENT_SQL}) x),
+horizon AS (SELECT max(d) + INTERVAL 1 DAY AS last FROM (
+  SELECT s AS d FROM p UNION ALL SELECT e FROM p WHERE end_date_id < 99991231) x),
+days AS (
+  SELECT p.*, unnest(generate_series(s::TIMESTAMP, least(e::TIMESTAMP, last), INTERVAL 1 DAY))::DATE AS d, last
+  FROM p, horizon WHERE s <= e),
+chosen AS (
+  SELECT * FROM days QUALIFY row_number() OVER (
+    PARTITION BY product_code, channel, location_code, price_type, d
+    ORDER BY update_date_id DESC NULLS LAST, start_date_id DESC, end_date_id, price DESC NULLS LAST, currency DESC NULLS LAST) = 1),
+numbered AS (
+  SELECT *, d - row_number() OVER (PARTITION BY product_code, channel, location_code, price_type, price, currency ORDER BY d)::INTEGER AS run
+  FROM chosen)
+SELECT product_code, channel, location_code, price_type, strftime(min(d), '%Y%m%d')::INTEGER AS valid_from,
+       CASE WHEN max(d) = max(last) THEN 99991231 ELSE strftime(max(d), '%Y%m%d')::INTEGER END AS valid_to, price, currency
+FROM numbered GROUP BY product_code, channel, location_code, price_type, price, currency, run
+"""
+
 PRICE_CHANGE_HISTORY_SQL = f"""
 SELECT product_code, channel, location_code, start_date_id, end_date_id, update_date_id, price_type,
        currency, price, previous_price,

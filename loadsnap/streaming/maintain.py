@@ -12,8 +12,8 @@ watermark, because a load of any age may still win for a key:
 Keyed outputs (snapshots, the negative-stock set, the daily sales report, per-load counts)
 run in update mode: each batch receives only the groups whose aggregate changed and rewrites
 only the output partitions (months of the dated key part, or load months) they fall in
-(``PartitionedVersions``). The one-row comment metrics run in complete mode over per-author
-state and are written whole as batch-numbered versions (``VersionedOutput``).
+(``PartitionedVersions``). The comment metrics are running totals: a batch adds its authors not seen
+before and its upvotes to those of the batch before (``VersionedOutput``).
 Progress and state live in the checkpoint folder: a restart resumes after the last committed
 batch and a replayed batch rewrites nothing. ``trigger(availableNow=True)`` processes every file present
 at start and stops, which suits scheduled runs; the same code runs continuously with a
@@ -65,32 +65,6 @@ def unpack(state: DataFrame, spec: EntitySpec, keep_version: bool = False) -> Da
     return state.select(*cols)
 
 
-def run_complete(
-    aggregated: DataFrame,
-    derive: Callable[[DataFrame], DataFrame],
-    output: VersionedOutput,
-    checkpoint: str,
-) -> None:
-    """Run a complete-mode aggregation to the end of the available input."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        output.write(derive(batch), batch_id)
-
-    query = (
-        aggregated.writeStream.outputMode("complete")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def _result(output: VersionedOutput, empty: Callable[[], DataFrame]) -> DataFrame:
-    df = output.read()
-    return df if df is not None else empty()
-
-
 # Month of the dated key part, so a batch rewrites only the months its changed keys fall in.
 # Entities without a dated key part are small master tables kept as one partition.
 MONTH_OF_KEY = {
@@ -257,11 +231,18 @@ def maintain_sales_load_counts(
     return counts.read()
 
 
-def comment_totals(per_author: DataFrame) -> DataFrame:
-    """Unique authors and average upvotes from per-author sums and counts."""
-    return per_author.agg(
-        F.count("author").alias("unique_authors"),
-        (F.sum("_ups").cast("double") / F.sum("_counted").cast("double")).alias("average_upvotes"),
+COMMENT_TOTALS = "unique_authors long, upvotes decimal(38,0), counted long"
+
+
+def comment_changes(comments: DataFrame) -> DataFrame:
+    """What comments add to the totals: a row for each author not seen before, and one for each comment's upvotes.
+
+    The stream's state holds each author once. A batch emits no author that it does not see for the first time.
+    """
+    authors = comments.where("author is not null").select("author").dropDuplicates()
+    nothing = F.lit(None).cast("long")
+    return authors.select(F.lit(1).cast("long").alias("new_author"), nothing.alias("ups")).union(
+        comments.where("ups is not null").select(nothing, F.col("ups").cast("long"))
     )
 
 
@@ -273,22 +254,40 @@ def maintain_comment_metrics(
     schema: str | StructType,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Running unique authors and average upvotes over a stream of JSON Lines comment files."""
+    """Running unique authors and average upvotes over a stream of JSON Lines comment files.
+
+    Each batch writes one row of totals, made from the row of the batch before it. A replayed batch finds its row.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    comments = reader.json(source)
-    per_author = comments.groupBy("author").agg(F.sum("ups").alias("_ups"), F.count("ups").alias("_counted"))
     output = VersionedOutput(spark, output_root)
-    run_complete(per_author, comment_totals, output, checkpoint)
-    return _result(
-        output,
-        lambda: comment_totals(
-            spark.read.schema(schema).json(source).groupBy("author").agg(
-                F.sum("ups").alias("_ups"), F.count("ups").alias("_counted")
-            )
-        ),
+    none = spark.createDataFrame([(0, 0, 0)], "unique_authors long, upvotes long, counted long")
+    none = none.select(*[F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(COMMENT_TOTALS)])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if output.is_complete(batch_id):
+            return
+        added = batch.agg(
+            F.count("new_author").alias("unique_authors"),
+            F.coalesce(F.sum(F.col("ups").cast("decimal(28,0)")), F.lit(0)).cast("decimal(38,0)").alias("upvotes"),
+            F.count("ups").alias("counted"),
+        )
+        both = (output.read(before=batch_id) or none).unionByName(added)
+        totals = both.agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in none.schema])
+        output.write(totals, batch_id)
+
+    changes = comment_changes(reader.json(source))
+    query = (
+        changes.writeStream.outputMode("append")
+        .foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
+    average = F.try_divide(F.col("upvotes").cast("double"), F.col("counted").cast("double"))
+    return (output.read() or none).select("unique_authors", average.alias("average_upvotes"))
 
 
 SALES_LOAD_COUNTS_SQL = """

@@ -15,6 +15,10 @@ Layout under the output root::
 A manifest is written last, through a temporary name and a rename, so readers always see a
 complete set of folders. A replayed batch finds its manifest and writes nothing; a batch that
 fails before its manifest leaves the previous manifest in force.
+
+Folders that later manifests no longer name stay behind, since a reader may still hold an older
+manifest. ``sweep`` keeps those of the newest manifests and deletes the others that this object wrote;
+``outdated`` lists all of them, for a retention job that looks after the output of earlier runs.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadsnap.functions.normalize import null_safe_equal
-from loadsnap.sinks.files import exists, list_names, read_text, write_text_atomically
+from loadsnap.sinks.files import exists, list_names, read_text, remove_own, write_text_atomically
 
 PART = "output_part"
 NULL_PART = "none"
@@ -42,10 +46,14 @@ class PartitionedVersions:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._written: set[int] = set()
 
     def _manifest_path(self, batch_id: int) -> str:
         return f"{self.root}/manifest/v={batch_id:012d}.json"
 
+    def _batch_path(self, batch_id: int) -> str:
+        return f"{self.root}/data/batch={batch_id:012d}"
+
     def has(self, batch_id: int) -> bool:
         return exists(self.spark, self._manifest_path(batch_id))
 
@@ -72,7 +80,8 @@ class PartitionedVersions:
     def replace(self, batch_id: int, touched: Sequence[str], rows: DataFrame, partition: Column) -> None:
         """Make ``rows`` the whole content of the ``touched`` partitions as of ``batch_id``."""
         previous = self.current(before=batch_id)
-        out = f"{self.root}/data/batch={batch_id:012d}"
+        out = self._batch_path(batch_id)
+        self._written.add(batch_id)
         tagged = rows.select(*self.schema.fieldNames(), part_of(partition).alias(PART))
         # Rebalancing on the partition lets adaptive execution write one file for a small
         # partition and split a large one over several tasks.
@@ -104,3 +113,35 @@ class PartitionedVersions:
         )
         incoming = changed if keep is None else changed.where(keep)
         self.replace(batch_id, touched, kept.unionByName(incoming.select(*self.schema.fieldNames())), partition)
+
+    def outdated(self, keep: int = 2) -> dict[int, list[str]]:
+        """By batch, the folders and manifests that the ``keep`` newest manifests do not need.
+
+        Folders of a batch that stopped before its manifest are among them, unless a later run may still
+        complete it: those of the newest batch stay until the next one is published.
+        """
+        ids = self.manifests()
+        kept = ids[-keep:]
+        needed = {f for i in kept for f in json.loads(read_text(self.spark, self._manifest_path(i))).values()}
+        found: dict[int, list[str]] = {i: [self._manifest_path(i)] for i in ids if i not in kept}
+        for name in list_names(self.spark, f"{self.root}/data"):
+            batch = int(name.split("=", 1)[1]) if name.startswith("batch=") else None
+            if batch is None or not ids or batch > ids[-1]:
+                continue
+            parts = [f"{self._batch_path(batch)}/{n}" for n in list_names(self.spark, self._batch_path(batch))]
+            stale = [p for p in parts if f"/{PART}=" in p and p not in needed]
+            if batch not in kept and not needed & set(parts):
+                stale = [self._batch_path(batch)]
+            if stale:
+                found.setdefault(batch, []).extend(stale)
+        return found
+
+    def sweep(self, keep: int = 2) -> list[str]:
+        """Delete what is ``outdated`` and was written by this object; returns the deleted paths.
+
+        Manifests go before the folders that they name, so no reader finds one that it cannot follow.
+        """
+        gone = [path for batch, paths in self.outdated(keep).items() if batch in self._written for path in paths]
+        for path in sorted(gone, key=lambda p: not p.endswith(".json")):
+            remove_own(self.spark, path)
+        return gone

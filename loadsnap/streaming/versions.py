@@ -33,12 +33,13 @@ class VersionedOutput:
         ids = [int(n[len(PREFIX):]) for n in list_names(self.spark, self.root) if n.startswith(PREFIX)]
         return sorted(i for i in ids if self.is_complete(i))
 
-    def latest_path(self) -> str | None:
-        versions = self.complete_versions()
+    def latest_path(self, before: int | None = None) -> str | None:
+        versions = [i for i in self.complete_versions() if before is None or i < before]
         return self.path(versions[-1]) if versions else None
 
-    def read(self) -> DataFrame | None:
-        latest = self.latest_path()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest complete version, of those before the batch ``before`` if it is given."""
+        latest = self.latest_path(before)
         return self.spark.read.parquet(latest) if latest else None
 
     def write(self, df: DataFrame, batch_id: int) -> bool:

@@ -35,6 +35,8 @@ CASES = [
     ("stock_cover_days", stock.STOCK_COVER_DAYS_SQL),
     ("stockout_days", stock.STOCKOUT_DAYS_SQL),
     ("price_on_sales_date", pricing.PRICE_ON_SALES_DATE_SQL),
+    ("price_known_at_sale", pricing.PRICE_KNOWN_AT_SALE_SQL),
+    ("price_calendar", pricing.PRICE_CALENDAR_SQL),
     ("price_change_history", pricing.PRICE_CHANGE_HISTORY_SQL),
     ("price_vs_market_price", pricing.PRICE_VS_MARKET_PRICE_SQL),
     ("price_period_islands", pricing.PRICE_PERIOD_ISLANDS_SQL),

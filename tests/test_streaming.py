@@ -130,6 +130,64 @@ def test_comment_metrics_stream(spark, scratch_dir):
     assert abs(result["average_upvotes"] - 4.0) < 1e-12
 
 
+def test_comment_batches_emit_new_authors_only(spark, scratch_dir, monkeypatch):
+    # Made-up comments: authors come again in later files.
+    src, emitted = f"{scratch_dir}/comments", []
+    os.makedirs(src)
+    write = VersionedOutput.write
+
+    def stop_once(self, df, batch_id):
+        if batch_id == 2 and emitted.count("stop") == 0:
+            emitted.append("stop")
+            raise RuntimeError("stopped")
+        return write(self, df, batch_id)
+
+    monkeypatch.setattr(VersionedOutput, "write", stop_once)
+    args = (spark, src, f"{scratch_dir}/out", f"{scratch_dir}/ck", "author string, ups bigint")
+    for i in range(4):
+        with open(f"{src}/part-{i}.json", "w") as fh:
+            fh.writelines(json.dumps({"author": f"a{j % (i + 2)}", "ups": 2**62 if j else None}) + "\n" for j in range(10))
+        if i == 2:
+            with pytest.raises(Exception, match="stopped"):
+                maintain.maintain_comment_metrics(*args)
+        result = maintain.maintain_comment_metrics(*args).first()
+        assert tuple(result) == (i + 2, float(2**62))
+    changes = maintain.comment_changes(spark.read.schema(args[-1]).json(src))
+    assert changes.where("new_author = 1").count() == 5 and changes.where("ups is not null").count() == 36
+
+
+def test_sweep_leaves_two_versions_and_the_stream_goes_on(spark, scratch_dir):
+    # Made-up sales: each file restates one month and adds another.
+    cols = ", ".join(f"{c} string" for c in ("product_code", "location_code")) + ", sales_date date, sales_quantity double"
+    cols += ", sales_quantity_unit string, sales_revenue decimal(18,4), purchase_amount decimal(18,4), currency_code string"
+    schema = cols + ", load_date timestamp_ntz"
+    src, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
+    args = ("sales", src, out, f"{scratch_dir}/ck")
+
+    def deliver(i):
+        rows = [("p", "s", dt.date(2024, m, 1), float(i), None, None, None, None, dt.datetime(2025, 1, i + 1)) for m in (i, i + 1) if m]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+
+    deliver(0)
+    table = maintain.maintain_state(spark, *args, max_files=1, keep_version=False)
+    for i in range(1, 10):
+        deliver(i)
+    later = maintain.maintain_state(spark, *args, max_files=1, keep_version=False)
+    # A batch that stopped half-way, made up for the test, left a folder that no manifest names.
+    os.makedirs(f"{out}/data/batch=000000000005/output_part=x")
+    before = {i: later.read(before=i + 1).count() for i in later.manifests()[-2:]}
+    assert later.sweep() and later.sweep() == []
+    assert later.manifests() == [0, *sorted(before)]
+    assert {i: later.read(before=i + 1).count() for i in before} == before
+    # The first run's folders are listed, and that run's own object removes them.
+    assert set(later.outdated()) == {0} and table.sweep() and later.outdated() == {}
+    used = {f for i in before for f in later.current(before=i + 1).values()}
+    left = {root for root, _, names in os.walk(f"{out}/data") if any(n.endswith(".parquet") for n in names)}
+    assert left == used
+    deliver(10)
+    _same(maintain.maintain_current(spark, *args), current(spark.read.parquet(src), "sales"))
+
+
 def test_incremental_tenant_equals_full_refresh(spark, small_dir, scratch_dir):
     entities = ["sales", "location", "employee_count"]
     sources = {e: f"{scratch_dir}/stream/{e}" for e in entities}
