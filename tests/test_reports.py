@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from loadsnap.jobs import reports as jobs
-from loadsnap.plans import facts, kpis, master_reports, pricing, promotions, sales_reports, stock
+from loadsnap.plans import demand, facts, kpis, master_reports, pricing, promotions, sales_reports, stock
 
 CASES = [
     ("daily_sales_by_location", sales_reports.DAILY_SALES_BY_LOCATION_SQL),
@@ -37,6 +37,7 @@ CASES = [
     ("price_on_sales_date", pricing.PRICE_ON_SALES_DATE_SQL),
     ("price_known_at_sale", pricing.PRICE_KNOWN_AT_SALE_SQL),
     ("price_calendar", pricing.PRICE_CALENDAR_SQL),
+    ("price_elasticity", demand.PRICE_ELASTICITY_SQL),
     ("price_change_history", pricing.PRICE_CHANGE_HISTORY_SQL),
     ("price_vs_market_price", pricing.PRICE_VS_MARKET_PRICE_SQL),
     ("price_period_islands", pricing.PRICE_PERIOD_ISLANDS_SQL),
