@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsnap.plans import approx, demand, facts, forecast, kpis, master_reports, pricing, promotions, sales_reports, segments, stock
+from loadsnap.plans import approx, demand, duplicates, facts, forecast, kpis, master_reports, pricing, promotions, sales_reports, segments, stock
 from loadsnap.plans.current import current
 from loadsnap.session import work_dir
 from loadsnap.sinks.files import write_snapshot
@@ -201,6 +201,10 @@ def weekly_demand_forecast(spark: SparkSession, input_root: str, cutoff: str | N
     return forecast.weekly_demand_forecast(snapshot(spark, input_root, "sales"), cutoff)
 
 
+def duplicate_product_groups(spark: SparkSession, input_root: str) -> DataFrame:
+    return duplicates.duplicate_product_groups(snapshot(spark, input_root, "product"))
+
+
 def demand_shifts(spark: SparkSession, input_root: str) -> DataFrame:
     return demand.demand_shifts(snapshot(spark, input_root, "sales"))
 
