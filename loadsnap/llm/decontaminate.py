@@ -28,8 +28,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsnap.llm.tables import read_table, saved, without
+from loadsnap.llm.tables import read_table, without
 from loadsnap.llm.words import per_text, runs
+from loadsnap.session import saved
 
 #: Passages are two neighbouring blocks of this many words, so each block is in two passages.
 HALF = 16

@@ -21,8 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsnap.llm.tables import read_table, saved, small_side
+from loadsnap.llm.tables import read_table, small_side
 from loadsnap.operators.running import running_total
+from loadsnap.session import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents that one task settles in a row.

@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsnap.llm.components import connected_components
-from loadsnap.llm.tables import read_table, saved, small_side, without
+from loadsnap.llm.tables import read_table, small_side, without
 from loadsnap.llm.words import per_text, runs, word_hashes
+from loadsnap.operators.components import connected_components
+from loadsnap.session import saved
 
 SHINGLE = 5
 #: Two texts are linked if they share at least this percentage of all shingles of either.

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsnap.llm.spans import Pattern, as_text, count_kind, find_spans, of_kinds
-from loadsnap.llm.tables import read_table, saved, small_side
+from loadsnap.llm.tables import read_table, small_side
+from loadsnap.session import saved
 
 # The start of a run of the given characters, or where the last match ended: a match never
 # starts later in a run than that, and a long run is then read once instead of once a character.

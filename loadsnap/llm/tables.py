@@ -1,12 +1,10 @@
-"""Reading corpus tables, saving intermediate results and size-checked broadcasts."""
+"""Reading corpus tables, and size-checked broadcasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsnap.session import work_dir
-
 #: A table of at most this many narrow rows (a few numbers each) is broadcast; it takes some
 #: tens of MB. A larger one is joined by a shuffle.
 BROADCAST_ROWS = 500_000
@@ -16,17 +14,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    Cuts the lineage: the result is computed once, and an executor lost later costs only a
-    re-read of the file.
-    """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_side(table: DataFrame) -> DataFrame:
     """Mark a saved table of narrow rows for broadcast if its row count allows it."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
