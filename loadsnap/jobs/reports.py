@@ -226,6 +226,10 @@ def replenishment_proposal(spark: SparkSession, input_root: str) -> DataFrame:
     return stock.replenishment_proposal(*[snapshot(spark, input_root, e) for e in ("inventory", "sales", "supplier")])
 
 
+def stock_transfer_proposal(spark: SparkSession, input_root: str) -> DataFrame:
+    return stock.stock_transfer_proposal(*[snapshot(spark, input_root, e) for e in ("inventory", "sales")])
+
+
 def market_price_by_price_location(spark: SparkSession, input_root: str) -> DataFrame:
     return pricing.market_price_by_price_location(
         snapshot(spark, input_root, "product_market_price"),

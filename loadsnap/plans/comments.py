@@ -22,6 +22,15 @@ def comment_metrics(comments: DataFrame, author: str = "author", upvotes: str =
     )
 
 
+def comment_metrics_by_day(comments: DataFrame) -> DataFrame:
+    """Comments, unique authors and average upvotes of each day; comments without a time form the NULL day."""
+    return comments.groupBy("day").agg(
+        F.count("*").alias("comments"),
+        F.count_distinct("author").alias("unique_authors"),
+        F.avg("ups").cast("double").alias("average_upvotes"),
+    )
+
+
 def unique_authors(comments: DataFrame, author: str = "author") -> DataFrame:
     return comments.agg(F.count_distinct(author).alias("unique_authors"))
 

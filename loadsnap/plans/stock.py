@@ -15,6 +15,8 @@ from loadsnap.operators.latest import latest_per_key
 from loadsnap.plans.current import INVENTORY_CURRENT_SQL, SALES_CURRENT_SQL, SUPPLIER_CURRENT_SQL
 
 COVER_WINDOW_DAYS = 28
+#: Smaller transfers are rounding errors.
+SMALLEST_MOVE = 0.000001
 # Smaller orders are rounding errors.
 SMALLEST_ORDER = 0.000001
 
@@ -95,6 +97,30 @@ def stock_cover_days(inventory: DataFrame, sales: DataFrame, window_days: int =
     )
 
 
+def stock_transfer_proposal(inventory: DataFrame, sales: DataFrame, window_days: int = COVER_WINDOW_DAYS) -> DataFrame:
+    """Which stores should send surplus stock of a product to stores that will run short of it.
+
+    Surplus and shortage are measured against the sales of ``window_days``. Both are lined up by size, end to end; where a
+    store's surplus lies beside another's shortage, that quantity moves. The ends of both lines cut the product's
+    goods into stretches, each of one sender and one receiver, so stores are never paired up to find them.
+    """
+    needed = F.greatest(F.col("avg_daily_quantity"), F.lit(0.0)) * window_days
+    over = (F.col("stock_quantity") - needed).alias("_over")
+    stores = stock_cover_days(inventory, sales, window_days).select("product_code", "location_code", over).where("_over <> 0")
+    side = stores.select("product_code", "location_code", (F.col("_over") > 0).alias("_sends"), F.abs("_over").alias("_size"))
+    by_size = Window.partitionBy("product_code", "_sends").orderBy(F.desc("_size"), "location_code")
+    ends = side.withColumn("_end", F.sum("_size").over(by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    line = Window.partitionBy("product_code").orderBy("_end", "_sends")
+    onwards = line.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    store_of = lambda sends: F.first(F.when(F.col("_sends") == sends, F.col("location_code")), ignorenulls=True).over(onwards)
+    return ends.select(
+        "product_code",
+        store_of(True).alias("from_location"),
+        store_of(False).alias("to_location"),
+        (F.col("_end") - F.lag("_end", 1, 0.0).over(line)).alias("quantity"),
+    ).where(f"quantity >= {SMALLEST_MOVE} and from_location is not null and to_location is not null")
+
+
 def replenishment_proposal(inventory: DataFrame, sales: DataFrame, supplier: DataFrame) -> DataFrame:
     """What to order per store and product, and from whom, so that stock lasts until the delivery.
 
@@ -185,6 +211,18 @@ SELECT *, CASE WHEN avg_daily_quantity > 0 THEN stock_quantity / avg_daily_quant
 FROM j
 """
 
+STOCK_TRANSFER_PROPOSAL_SQL = f"""
+WITH o AS (
+  SELECT product_code, location_code, stock_quantity - 28 * greatest(avg_daily_quantity, 0) AS q FROM ({STOCK_COVER_DAYS_SQL}) c),
+e AS (
+  SELECT *, abs(q) AS size, sum(abs(q)) OVER (PARTITION BY product_code, q > 0 ORDER BY abs(q) DESC, location_code) AS last
+  FROM o WHERE q <> 0)
+SELECT a.product_code, a.location_code AS from_location, b.location_code AS to_location,
+       least(a.last, b.last) - greatest(a.last - a.size, b.last - b.size) AS quantity
+FROM e a JOIN e b ON a.product_code = b.product_code AND a.q > 0 AND b.q < 0
+WHERE least(a.last, b.last) - greatest(a.last - a.size, b.last - b.size) >= {SMALLEST_MOVE}
+"""
+
 REPLENISHMENT_PROPOSAL_SQL = f"""
 SELECT c.location_code, c.product_code, c.stock_date, c.stock_quantity, c.avg_daily_quantity,
        s.supplier_code, s.leadtime,

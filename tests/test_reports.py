@@ -37,6 +37,7 @@ CASES = [
     ("price_on_sales_date", pricing.PRICE_ON_SALES_DATE_SQL),
     ("price_known_at_sale", pricing.PRICE_KNOWN_AT_SALE_SQL),
     ("price_calendar", pricing.PRICE_CALENDAR_SQL),
+    ("stock_transfer_proposal", stock.STOCK_TRANSFER_PROPOSAL_SQL),
     ("price_elasticity", demand.PRICE_ELASTICITY_SQL),
     ("price_change_history", pricing.PRICE_CHANGE_HISTORY_SQL),
     ("price_vs_market_price", pricing.PRICE_VS_MARKET_PRICE_SQL),
