@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadsnap.llm.tables import read_table
-from loadsnap.llm.words import mix, runs, word_hashes
+from loadsnap.llm.words import runs, word_hashes
 
 #: Words in a window, and in the runs that anchors are chosen from.
 WINDOW, ANCHOR = 13, 5
@@ -56,10 +56,11 @@ def _settled(ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
     new = new_hash | (np.diff(ids, prepend=ids[:1]) != 0)
     ids, hashes, first = ids[new], hashes[new], new_hash[new]
     alone = first & np.append(first[1:], True)
-    own = mix(hashes ^ mix(ids.view(np.uint64)))
-    meet = np.where(first, hashes, own)
-    columns = [pa.array(ids), pa.array(meet.view(np.int64)), pa.array(hashes.view(np.int64), mask=alone)]
-    return pa.RecordBatch.from_arrays(columns, ["id", "meet", "known"])
+    meet = np.where(first, hashes.view(np.int64), ids)
+    # Rows of one document side by side compress better in the shuffle.
+    order = np.argsort(ids, kind="stable")
+    columns = [meet[order], ids[order], pa.array(hashes.view(np.int64)[order], mask=alone[order])]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["meet", "id", "known"])
 
 
 def in_other_documents(texts: DataFrame, hashes_of: Callable[[bytes, np.ndarray | None], np.ndarray]) -> DataFrame:
@@ -67,8 +68,8 @@ def in_other_documents(texts: DataFrame, hashes_of: Callable[[bytes, np.ndarray
 
     ``hashes_of`` gives a text's hashes from its bytes and the third column of ``texts`` (id, text, ...).
     The first document of a hash in a task meets those of other tasks under the hash. The others know
-    already that there is an earlier one, and go under a value of their own. ``known`` repeats the hash if
-    the task has seen it in several documents, and is NULL, which takes next to no room, for all others.
+    already that there is an earlier one, so they need not meet any and go under their id. ``known`` repeats the
+    hash if the task has seen it in several documents, and is NULL, which takes next to no room, for all others.
     """
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +88,7 @@ def in_other_documents(texts: DataFrame, hashes_of: Callable[[bytes, np.ndarray
         if size:
             yield _settled(np.concatenate(ids), np.concatenate(found))
 
-    rows = texts.mapInArrow(settle, "id long, meet long, known long")
+    rows = texts.mapInArrow(settle, "meet long, id long, known long")
     same = Window.partitionBy("meet")
     least, most = F.min("id").over(same), F.max("id").over(same)
     return rows.select(
