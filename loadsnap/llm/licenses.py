@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsnap.llm.spans import ends
+from loadsnap.llm.spans import ends, running
 from loadsnap.llm.tables import read_table
 
 #: Phrases whose every place is counted, and the licences they name.
@@ -145,6 +145,32 @@ def _places(words: Column, rank: Column, label: Column, regex: Column, score: Co
     ).otherwise(F.array().cast(PLACE))
 
 
+def _by_start(places: Column) -> Column:
+    """Places by start, the longest first: a place then stands after all that cover it."""
+    return F.array_sort(
+        F.transform(places, lambda p: F.struct(p["start"].alias("start"), (-p["end"]).alias("back"), p.alias("place")))
+    )
+
+
+def _extent(place: Column) -> Column:
+    """A number that is greater for a later end and, at the same end, for an earlier start."""
+    return place["end"].cast("long") * (1 << 32) - place["start"]
+
+
+def _reach(ordered: Column) -> Column:
+    """For each rank, the greatest extent up to each place among places of that or a higher rank."""
+    of_rank = lambda r: F.transform(ordered, lambda o: F.when(o["place"]["rank"] <= r, _extent(o["place"])))
+    return F.array(*[running(of_rank(r), F.size(ordered), F.greatest) for r in range(len(REFERENCES) + 1)])
+
+
+def _not_covered(ordered: Column, reach: Column) -> Column:
+    """Places that lie in no longer place of the same or a higher rank."""
+    stays = lambda r: lambda o, i: F.get(F.get(r, o["place"]["rank"]), i) <= _extent(o["place"])
+    # A lambda's argument is computed once; a column named inside the filter might be for every place.
+    kept = F.flatten(F.transform(F.array(reach), lambda r: F.filter(ordered, stays(r))))
+    return F.array_sort(F.transform(kept, lambda o: o["place"]))
+
+
 def detect_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: ``key``, ``words`` (see ``as_words``), ``phrases`` and ``detections``.
 
@@ -159,21 +185,13 @@ def detect_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         F.flatten(F.transform(active, lambda g: g["rules"])),
         lambda r: _places(words, r["rank"], r["label"], r["regex"], r["score"]),
     )
-    covers = lambda big, d: (
-        (big["start"] <= d["start"])
-        & (big["end"] >= d["end"])
-        & (big["rank"] <= d["rank"])
-        & ((big["end"] - big["start"]) > (d["end"] - d["start"]))
-    )
     return (
         docs.select(key, as_words(F.col(text)).alias("words"))
         .withColumn("phrases", F.array_sort(F.concat(*phrases)))
-        .withColumn("all_found", F.flatten(found))
-        .withColumn(
-            "detections",
-            F.array_sort(F.filter("all_found", lambda d: ~F.exists("all_found", lambda big: covers(big, d)))),
-        )
-        .drop("all_found")
+        .withColumn("all_found", _by_start(F.flatten(found)))
+        .withColumn("reach", _reach(F.col("all_found")))
+        .withColumn("detections", _not_covered(F.col("all_found"), F.col("reach")))
+        .drop("all_found", "reach")
     )
 
 

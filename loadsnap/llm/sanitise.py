@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsnap.llm.spans import Pattern, as_text, count_kind, find_spans, of_kinds
+from loadsnap.llm.spans import Pattern, as_text, count_kind, find_spans, matching, of_kinds, outside
 from loadsnap.llm.tables import read_table, small_side
 from loadsnap.session import saved
 
@@ -81,25 +81,31 @@ def _terms(text: Column) -> Column:
 def telling_terms(
     docs: DataFrame, found: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT
 ) -> DataFrame:
-    """One row per protected value with ``terms``, the terms that disclose it.
+    """``of``, the key of a document, and ``terms``, those that disclose a protected value in it.
 
     ``docs`` (key, text) is the whole corpus; ``found`` (key, text, spans) holds the personal data
-    in it. Rows that share a key count as one document.
+    in it. Rows that share a key count as one document. Values that stand in the same documents are
+    disclosed by the same terms, so they are judged as one class: a list of thousands of addresses
+    that is copied from page to page costs as much as one address.
     """
     held = saved(_values(found), "values")
-    values = held.groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") >= support)
-    values = saved(values, "common-values")
-    by_key = held.join(small_side(values), "value").groupBy(F.col("key").alias("of"))
-    by_key = by_key.agg(F.collect_list(F.struct("value", "with_value")).alias("values"))
+    same_documents = [F.bit_xor(F.xxhash64("key", F.lit(seed))) for seed in (1, 2)]
+    values = held.groupBy("value").agg(
+        F.count("*").alias("with_value"), F.struct(*same_documents).alias("documents")
+    )
+    values = saved(values.where(F.col("with_value") >= support), "common-values")
+    classes = held.join(small_side(values), "value").select("key", F.struct("with_value", "documents").alias("class"))
+    by_key = classes.groupBy(F.col("key").alias("of")).agg(F.collect_set("class").alias("classes"))
+    by_key = saved(by_key, "value-classes")
     # One row for each document, so that its pairs are distinct and are counted before they are sent.
     pairs = (
         found.where("text is not null")
         .join(by_key, F.col("key").eqNullSafe(F.col("of")))
         .groupBy("key")
-        .agg(F.first("values").alias("values"), F.array_distinct(F.flatten(F.collect_list(_terms(F.col("text"))))).alias("terms"))
-        .select("values", F.explode("terms").alias("term"))
-        .select("term", F.explode("values").alias("of"))
-        .groupBy("of.value", "of.with_value", "term")
+        .agg(F.first("classes").alias("classes"), F.array_distinct(F.flatten(F.collect_list(_terms(F.col("text"))))).alias("terms"))
+        .select("classes", F.explode("terms").alias("term"))
+        .select("term", F.explode("classes").alias("class"))
+        .groupBy("class", "term")
         .agg(F.count("*").alias("both"))
         .where(F.col("both") >= support)
     )
@@ -112,15 +118,22 @@ def telling_terms(
         .agg(F.count("*").alias("with_term"))
     )
     n = F.lit(docs.count())
-    information = F.log(n / F.col("with_value"))
-    shared = F.log(n * F.col("both") / (F.col("with_term") * F.col("with_value")))
+    with_value = F.col("class.with_value")
+    information = F.log(n / with_value)
+    shared = F.log(n * F.col("both") / (F.col("with_term") * with_value))
     # A value in every document carries no information, so nothing can disclose it.
-    return (
+    terms = (
         pairs.join(with_term, "term")
         .where((information > 0) & (shared >= threshold * information))
-        .groupBy("value")
+        .groupBy("class")
         .agg(F.collect_set("term").alias("terms"))
     )
+    return (
+        by_key.select("of", F.explode("classes").alias("class"))
+        .join(terms, "class")
+        .groupBy("of")
+        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    )
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -132,23 +145,13 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     found = find_spans(docs, "text", PERSONAL).withColumn("text", F.when(F.size("spans") > 0, F.col("text")))
     found = saved(found, "personal-data")
-    terms = telling_terms(docs, found)
-    by_doc = (
-        _values(found)
-        .join(terms, "value")
-        .groupBy("key")
-        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
-    )
-    marked = found.join(by_doc, "key", "left").withColumn("_told", F.when(F.col("terms").isNotNull(), F.col("text")))
-    telling = Pattern("term", TERM, lambda m: F.array_contains(F.col("terms"), F.lower(m)))
-    marked = find_spans(marked, "_told", [telling], "_told_spans", first_rank=len(PERSONAL))
-    apart = F.filter(
-        "_told_spans",
-        lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])),
-    )
-    return marked.select(
-        F.col("key").alias(key), F.col("text").alias(text), F.array_sort(F.concat("spans", apart)).alias("spans")
-    )
+    marked = found.join(telling_terms(docs, found), F.col("key").eqNullSafe(F.col("of")), "left")
+    marked = marked.withColumn("_told", F.when(F.col("terms").isNotNull(), F.col("text")))
+    marked = find_spans(marked, "_told", [Pattern("term", TERM)], "_all_terms", first_rank=len(PERSONAL))
+    told = matching(F.col("_all_terms"), F.coalesce("terms", F.array().cast("array<string>")))
+    marked = marked.withColumn("_told_spans", told)
+    spans = outside(F.col("spans"), F.col("_told_spans"), len(PERSONAL))
+    return marked.select(F.col("key").alias(key), F.col("text").alias(text), spans.alias("spans"))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

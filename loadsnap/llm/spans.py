@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,13 +41,25 @@ def _found(text: str, pattern: Pattern) -> Column:
     return F.when(worth, matches)
 
 
+def running(values: Column, size: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each of the ``size`` elements of an array combined with all elements before it.
+
+    Every pass joins an element with the one 1, 2, 4, ... places before it, so n elements take
+    log2(n) passes. ``combine`` must be associative; where it gives NULL the element stays.
+    """
+
+    def widen(done: Column, doubling: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), doubling)
+        return F.transform(done, lambda x, i: F.coalesce(combine(F.get(done, i - back), x), x))
+
+    passes = F.length(F.bin(F.greatest(size - 1, F.lit(0))))
+    return F.aggregate(F.sequence(F.lit(0), passes - 1), values, widen)
+
+
 def ends(gaps: Column, matches: Column) -> Column:
     """End of each match: the running total of gap and match lengths."""
     sizes = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.length(g) + F.length(m))
-    totals = F.aggregate(
-        sizes, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n))
-    )
-    return F.slice(totals, 2, F.size(matches))
+    return running(sizes, F.size(matches), add)
 
 
 def _accepted(i: int, pattern: Pattern, rank: int) -> Column:
@@ -89,6 +101,57 @@ def find_spans(
     return df.withColumn(out, merged).drop(*found, *[f"_ends_{i}" for i in range(len(patterns))])
 
 
+def matching(spans: Column, words: Column) -> Column:
+    """The ``spans`` whose match, in lower case, is one of ``words``.
+
+    Both are sorted together, so that each word stands right before its matches.
+    """
+    entry = lambda word, known, span: F.struct(
+        word.alias("word"), F.lit(known).alias("known"), span.cast(SPAN[6:-1]).alias("span")
+    )
+    entries = F.array_sort(
+        F.concat(
+            F.transform(words, lambda w: entry(w, 0, F.lit(None))),
+            F.transform(spans, lambda s: entry(F.lower(s["match"]), 1, s)),
+        )
+    )
+
+    def judged(both: Column) -> Column:
+        latest = running(F.transform(both, lambda e: F.when(e["known"] == 0, e["word"])), F.size(both), F.greatest)
+        return F.zip_with(both, latest, lambda e, word: F.when((e["known"] == 1) & (e["word"] == word), e["span"]))
+
+    return F.array_compact(F.flatten(F.transform(F.array(entries), judged)))
+
+
+def outside(spans: Column, others: Column, first: int) -> Column:
+    """``spans`` together with those of ``others`` that overlap none of them, sorted.
+
+    The ranks of ``others`` start at ``first``, those of ``spans`` are lower.
+    """
+    size = F.size(spans) + F.size(others)
+
+    def judged(both: Column) -> Column:
+        fixed = lambda s, value: F.when(s["rank"] < first, value)
+        # How far the spans up to each place reach, and where the next one from there starts.
+        reach = running(F.transform(both, lambda s: fixed(s, s["end"])), size, F.greatest)
+        ahead = F.reverse(running(F.reverse(F.transform(both, lambda s: fixed(s, s["start"]))), size, F.least))
+        return F.zip_with(
+            both,
+            F.arrays_zip(reach.alias("reach"), ahead.alias("ahead")),
+            lambda s, near: F.when(
+                (s["rank"] < first)
+                | (
+                    (F.coalesce(near["reach"], F.lit(0)) <= s["start"])
+                    & (F.coalesce(near["ahead"], s["end"]) >= s["end"])
+                ),
+                s,
+            ),
+        )
+
+    both = F.array_sort(F.concat(spans, others))
+    return F.array_compact(F.flatten(F.transform(F.array(both), judged)))
+
+
 def as_text(spans: Column) -> Column:
     """``kind:start:end``, comma-joined."""
     one = F.transform(
