@@ -13,7 +13,7 @@ so small tables do not leave the cluster idle while a large one runs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,11 +82,12 @@ def refresh_tenant(
     single_file: bool = True,
     workers: int = 12,
     extra_views: Iterable[str] = EXTRA_VIEWS,
+    keys: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Refresh every snapshot of one tenant; returns (entity, input_rows, current_rows).
 
     ``extra_views`` names further inputs exposed to SQL as ``vw_<name>`` when they exist,
-    without a snapshot of their own.
+    without a snapshot of their own. ``keys`` names business keys that differ from the usual ones.
     """
     names = list(entities or ENTITIES)
     source = TableSource(spark, root=input_root, database=database, prefix=prefix)
@@ -96,7 +97,7 @@ def refresh_tenant(
 
     def write(entity: str) -> tuple[str, int, int]:
         history = spark.table(f"vw_{entity}")
-        write_snapshot(current(history, entity), snapshot_path(root, entity))
+        write_snapshot(current(history, entity, (keys or {}).get(entity)), snapshot_path(root, entity))
         return entity, history.count(), spark.read.parquet(snapshot_path(root, entity)).count()
 
     counts = in_parallel(write, names, workers)
