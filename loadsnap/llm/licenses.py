@@ -82,7 +82,8 @@ REFERENCES = (
     ("{name} licen[cs]e", 0.7),
 )
 
-#: Sentences that only the full text or notice of a licence holds: label, keyword, sentence.
+#: Sentences that only the full text or notice of a licence holds: label, keyword, sentence. The BSD
+#: licences start alike; the longest that matches covers the others.
 NOTICES = (
     ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "hereby granted", "permission to use copy modify and or distribute this software for any purpose"),
@@ -92,6 +93,48 @@ NOTICES = (
     ("bsd-3-clause", "neither the name", "neither the name of .{1,80} may be used to endorse or promote products"),
     ("mpl-2", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("unlicense", "public domain", "this is free and unencumbered software released into the public domain"),
+    ("bsd-2-clause", "binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
+    (
+        "bsd-3-clause",
+        "binary forms",
+        "redistribution and use in source and binary forms .{0,900}neither the name .{1,200}endorse or promote products",
+    ),
+    (
+        "bsd-4-clause",
+        "advertising materials",
+        "redistribution and use in source and binary forms .{0,900}all advertising materials mentioning features .{0,400}"
+        "neither the name .{1,200}endorse or promote products derived from this software",
+    ),
+    ("lgpl-2", "library general", "gnu library general public license as published by .{0,60}either version 2"),
+    ("lgpl-2.1", "lesser general", "gnu lesser general public license as published by .{0,60}either version 2 1"),
+    ("lgpl-3", "lesser general", "gnu lesser general public license as published by .{0,60}either version 3"),
+    ("agpl-3", "affero", "gnu affero general public license as published by .{0,60}either version 3"),
+    ("fdl-1.3", "free documentation", "modify this document under the terms of the gnu free documentation license version 1 3"),
+    ("epl-1", "eclipse", "made available under the terms of the eclipse public license (?:version |v ?)?1 0"),
+    ("epl-2", "eclipse", "made available under the terms of the eclipse public license (?:version |v ?)?2 0"),
+    ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("cddl-1", "common development", "subject to the terms of the common development and distribution license"),
+    ("ofl-1.1", "open font", "this font software is licensed under the sil open font license version 1 1"),
+    ("boost-1", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("zlib", "held liable", "without any express or implied warranty in no event will the authors be held liable"),
+    ("postgresql", "written agreement", "for any purpose without fee and without a written agreement is hereby granted"),
+    ("cc-by", "creative commons", "licensed under a creative commons attribution [1-4] [05]"),
+    ("cc-by-sa", "creative commons", "licensed under a creative commons attribution share ?alike [1-4] [05]"),
+    ("cc-by-nd", "creative commons", "licensed under a creative commons attribution no ?deriv(?:ative)?s [1-4] [05]"),
+    ("cc-by-nc", "creative commons", "licensed under a creative commons attribution non ?commercial [1-4] [05]"),
+    ("cc-by-nc-sa", "creative commons", "licensed under a creative commons attribution non ?commercial share ?alike [1-4] [05]"),
+    (
+        "cc-by-nc-nd",
+        "creative commons",
+        "licensed under a creative commons attribution non ?commercial no ?deriv(?:ative)?s [1-4] [05]",
+    ),
+    ("cc-by", "creativecommons org", "creativecommons org licenses by [1-4] [05]"),
+    ("cc-by-sa", "creativecommons org", "creativecommons org licenses by sa [1-4] [05]"),
+    ("cc-by-nd", "creativecommons org", "creativecommons org licenses by nd [1-4] [05]"),
+    ("cc-by-nc", "creativecommons org", "creativecommons org licenses by nc [1-4] [05]"),
+    ("cc-by-nc-sa", "creativecommons org", "creativecommons org licenses by nc sa [1-4] [05]"),
+    ("cc-by-nc-nd", "creativecommons org", "creativecommons org licenses by nc nd [1-4] [05]"),
+    ("cc0", "creativecommons org", "creativecommons org publicdomain zero 1 0"),
 )
 
 #: Everything but ASCII letters and digits and what lies beyond ASCII.
