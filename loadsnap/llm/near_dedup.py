@@ -1,8 +1,10 @@
 """Find near-duplicate texts: equal or largely overlapping sets of five-word shingles.
 
 1. Each text gets a MinHash signature. Texts with the same shingle set become one class.
-2. Every class is posted under each of its first coordinate values; classes of one posting are
-   compared by signature. Those that agree on enough coordinates are joined to one candidate group.
+2. Every class is posted under its rarest coordinate values; classes of one posting are compared by
+   signature. Those that agree on enough coordinates are joined to one candidate group. Two classes that
+   agree on m of n coordinates share one of their n - m + 1 rarest, whatever the order of rarity, so the
+   postings lose no such pair. Pages of one template agree on values that many have, and do not meet.
    Comparing skips classes that are already joined, so a group of similar texts costs about one
    comparison for each and gives one link for each, never all pairs.
 3. In each candidate group the full shingle sets are compared in the same way, so every link is exact.
@@ -24,16 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsnap.llm.tables import read_table, small_side, without
-from loadsnap.llm.words import per_text, runs, word_hashes
+from loadsnap.llm.words import mix, per_text, runs, word_hashes
 from loadsnap.operators.components import connected_components
 from loadsnap.session import saved
 
 SHINGLE = 5
 #: Two texts are linked if they share at least this percentage of all shingles of either.
 SIMILAR = 85
-#: Signature coordinates, and those of them that are posted. At a similarity of 0.85, a pair agrees on none
-#: of the first 8 in 1 case of 4 million, at 0.8 in 1 of 400,000.
-COORDINATES, POSTED = 32, 8
+#: Signature coordinates. Texts that share half of their shingles agree on too few of them to be compared.
+COORDINATES = 64
+#: Coordinate values are counted in this many bins, which hold 8 MB at any size of the corpus.
+BINS = 1 << 20
 #: Members, and shingles of members, in one part of a posting or group.
 PART_MEMBERS, PART_SHINGLES = 2000, 1_000_000
 
@@ -55,16 +58,55 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def describe(data: bytes) -> tuple:
-    """Size of the shingle set, two hashes that name the set, posted coordinates, and the signature
-    with one byte for each coordinate (unlike values agree by chance in 1 of 256 cases)."""
+    """Size of the shingle set, two hashes that name the set, and the signature with 32 bits for each coordinate."""
     shingles = shingle_set(data)
     if not len(shingles):
-        return 0, None, None, [], None
-    lowest = signature(shingles)
+        return 0, None, None, None
     names = shingles.sum(), (shingles * (shingles >> np.uint64(7) | np.uint64(1))).sum()
-    posted = (lowest[:POSTED] + np.arange(POSTED, dtype=np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    short = (lowest >> np.uint64(40)).astype(np.uint8)
-    return len(shingles), *np.array(names).view(np.int64).tolist(), posted.view(np.int64), short.tobytes()
+    return len(shingles), *np.array(names).view(np.int64).tolist(), mix(signature(shingles)).astype(np.uint32).tobytes()
+
+
+def _coordinates(signatures: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures as rows of numbers, and a hash of each coordinate with its value."""
+    values = np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, COORDINATES)
+    return values, mix(values | (np.arange(1, COORDINATES + 1, dtype=np.uint64) << np.uint64(32)))
+
+
+def value_counts(classes: DataFrame) -> np.ndarray:
+    """How many coordinate values of all signatures fall in each bin."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BINS, np.int64)
+        for batch in batches:
+            total += np.bincount(_coordinates(batch.column(0))[1].ravel() % BINS, minlength=BINS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bin", "n"])
+
+    counts = classes.select("signature").mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
+    found, total = counts.toArrow(), np.zeros(BINS, np.int64)
+    total[found["bin"].to_numpy()] = found["n"].to_numpy()
+    return total
+
+
+def postings(classes: DataFrame, matches: int) -> DataFrame:
+    """Each class (id, signature) under its rarest coordinate values: grp, id, size and data.
+
+    ``data`` has one byte for each coordinate; unlike values agree by chance in 1 of 256 cases.
+    """
+    counts, posted = value_counts(classes), COORDINATES - matches + 1
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, keys = _coordinates(batch.column(1))
+            rarity = counts[keys % BINS].astype(np.uint64) << np.uint64(24) | keys >> np.uint64(40)
+            rarest = np.take_along_axis(keys, np.argsort(rarity, 1, "stable")[:, :posted], 1)
+            owners = pa.array(np.repeat(np.arange(len(batch)), posted))
+            data = pa.array([row.tobytes() for row in values.astype(np.uint8)], pa.binary())
+            columns = [pa.array(rarest.ravel().view(np.int64)), batch.column(0).take(owners), data.take(owners)]
+            yield pa.RecordBatch.from_arrays(columns, ["grp", "id", "data"])
+
+    posted_rows = classes.select("id", "signature").mapInArrow(post, "grp long, id long, data binary")
+    return posted_rows.select("grp", "id", F.lit(0).alias("size"), "data")
 
 
 def join_similar(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
@@ -183,17 +225,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     that row. A text without words is linked with nothing. Keys are integers; rows that share a key
     are one node, and rows with a NULL key are linked with nothing and kept. Other columns are ignored.
     """
-    schema = "size long, name_1 long, name_2 long, posted array<long>, signature binary"
+    schema = "size long, name_1 long, name_2 long, signature binary"
     about = saved(per_text(docs.select(F.col(key).cast("long").alias("id"), text), describe, schema, "id", text), "signatures")
     name = [F.col("name_1"), F.col("name_2"), F.col("size")]
     named = about.where("id is not null and size > 0")
     classes = saved(
-        named.groupBy(*name).agg(F.min(F.struct("id", "posted", "signature")).alias("first")).select(*name, "first.*"),
+        named.groupBy(*name).agg(F.min(F.struct("id", "signature")).alias("first")).select(*name, "first.*"),
         "classes",
     )
 
-    posted = classes.select(F.explode("posted").alias("grp"), "id", F.lit(0).alias("size"), F.col("signature").alias("data"))
-    candidates = connected_components(links_in_groups(posted, partial(linked_by_signature, matches=matches_for(similar))))
+    matches = matches_for(similar)
+    posted = postings(classes, matches)
+    candidates = connected_components(links_in_groups(posted, partial(linked_by_signature, matches=matches)))
     candidates = saved(candidates, "candidates")
 
     chosen = small_side(candidates.select(F.col("node").alias("id"), "component"))

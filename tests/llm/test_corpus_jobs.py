@@ -12,7 +12,8 @@ from loadsnap.llm.cuckoo import CuckooFilter
 from loadsnap.llm.decontaminate import common_words, directions, find_leaks
 from loadsnap.llm.line_dedup import add_documents, drop_repeated_lines, index_lines, remove_documents
 from loadsnap.llm.mixing import mix
-from loadsnap.llm.near_dedup import near_duplicates
+from loadsnap.llm.near_dedup import describe, matches_for, near_duplicates, postings
+from loadsnap.llm.words import per_text
 
 
 def test_cuckoo_filter_adds_and_deletes():
@@ -64,6 +65,14 @@ def test_near_duplicates_equal_brute_force(docs, prose):
     assert near_duplicates(docs([])).count() == 0
 
 
+def test_pages_of_one_template_do_not_meet(docs, prose):
+    template = prose(160)
+    pages = docs([f"{template} {prose(140)}" for _ in range(1500)])
+    about = per_text(pages, describe, "size long, name_1 long, name_2 long, signature binary").withColumnRenamed("doc_id", "id")
+    together = postings(about, matches_for(85)).groupBy("grp").count().agg({"count": "max"}).first()[0]
+    assert together <= 30
+
+
 def test_common_words_is_the_longest_common_subsequence():
     assert common_words([1, 2, 3, 4], [4, 1, 9, 3, 4, 2]) == 3
     assert common_words([5, 5, 6], [5, 6, 5]) == 2
