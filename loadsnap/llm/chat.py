@@ -27,8 +27,11 @@ TYPES = {
     "object": "^OBJECT",
 }
 
-#: A tool's parameters: name -> (type, whether it is required).
-Tools = Mapping[str, Mapping[str, tuple[str, bool]]]
+#: What a value must be: a type's name, a set of allowed strings, a list with the kind of an array's items, or the
+#: fields of an object.
+Kind = str | frozenset[str] | list["Kind"] | Mapping[str, tuple["Kind", bool]]
+#: Tools by name, each with its parameters: name -> (kind, whether it is required).
+Tools = Mapping[str, Mapping[str, tuple[Kind, bool]]]
 
 
 def canonical(json: Column) -> Column:
@@ -36,19 +39,42 @@ def canonical(json: Column) -> Column:
     return F.to_json(F.try_parse_json(json))
 
 
+def value_errors(value: Column, path: Column, kind: Kind) -> Column:
+    """What is wrong with a variant, as an array of short texts that name the place by its ``path``."""
+    wrong = lambda expected: F.array(F.concat(path, F.lit(f" is not {expected}")))
+    right = F.array().cast("array<string>")
+    if isinstance(kind, Mapping):
+        fields = F.try_variant_get(value, "$", "map<string,variant>")
+        return F.when(fields.isNull(), wrong("object")).otherwise(field_errors(fields, F.concat(path, F.lit(".")), kind))
+    if isinstance(kind, list):
+        items = F.try_variant_get(value, "$", "array<variant>")
+        place = lambda i: F.concat(path, F.lit("["), i.cast("string"), F.lit("]"))
+        errors = F.flatten(F.transform(items, lambda item, i: value_errors(item, place(i), kind[0])))
+        return F.when(items.isNull(), wrong("array")).otherwise(errors)
+    found = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    if isinstance(kind, str):
+        return F.when(found.rlike(TYPES[kind]), right).otherwise(wrong(kind))
+    allowed = found.rlike(TYPES["string"]) & F.try_variant_get(value, "$", "string").isin(*kind)
+    return F.when(allowed, right).otherwise(wrong(f"one of {', '.join(sorted(kind))}"))
+
+
+def field_errors(fields: Column, prefix: Column, expected: Mapping[str, tuple[Kind, bool]]) -> Column:
+    """The errors of an object's fields in the order of ``expected``, then the fields that are not expected."""
+    found = []
+    for field, (kind, required) in expected.items():
+        value, path = F.element_at(fields, F.lit(field)), F.concat(prefix, F.lit(field))
+        missing = F.array(F.concat(F.lit("missing "), path)) if required else F.array().cast("array<string>")
+        found.append(F.when(value.isNull(), missing).otherwise(value_errors(value, path, kind)))
+    extra = F.array_sort(F.array_except(F.map_keys(fields), F.array(*[F.lit(f) for f in expected]).cast("array<string>")))
+    return F.concat(*found, F.transform(extra, lambda f: F.concat(F.lit("unknown "), prefix, f)))
+
+
 def argument_errors(name: Column, arguments: Column, tools: Tools) -> Column:
     """What is wrong with the arguments of a call, as an array of short texts."""
     fields = F.try_variant_get(F.try_parse_json(arguments), "$", "map<string,variant>")
     by_tool = F.when(name.isNull(), F.array(F.lit("no tool")))
     for tool, parameters in tools.items():
-        found = []
-        for field, (kind, required) in parameters.items():
-            value = F.element_at(fields, F.lit(field))
-            missing = F.when(value.isNull(), F.lit(f"missing {field}" if required else None).cast("string"))
-            found.append(missing.when(~F.schema_of_variant(value).rlike(TYPES[kind]), F.lit(f"{field} is not {kind}")))
-        extra = F.array_sort(F.array_except(F.map_keys(fields), F.array(*[F.lit(f) for f in parameters]).cast("array<string>")))
-        errors = F.concat(F.array_compact(F.array(*found)), F.transform(extra, lambda f: F.concat(F.lit("unknown "), f)))
-        by_tool = by_tool.when((name == tool) & fields.isNotNull(), errors)
+        by_tool = by_tool.when((name == tool) & fields.isNotNull(), field_errors(fields, F.lit(""), parameters))
     return by_tool.when(fields.isNull(), F.array(F.lit("not a JSON object"))).otherwise(F.array(F.lit("unknown tool")))
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from loadsnap.llm.chat import depths, link_tool_calls
+from loadsnap.llm.chat import argument_errors, depths, link_tool_calls
 from loadsnap.llm.cuckoo import CuckooFilter
 from loadsnap.llm.decontaminate import common_words, directions, find_leaks
 from loadsnap.llm.line_dedup import add_documents, drop_repeated_lines, index_lines, remove_documents
@@ -179,3 +179,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert got[4]["errors"] == [] and got[7]["errors"] == ["not a JSON object"]
     assert got[6]["errors"] == ["a is not integer", "missing b", "unknown z"]
     assert r'"arguments":"{\"a\":1,\"b\":2}"' in got[4]["line"]
+
+
+def test_nested_arguments_are_checked(spark):
+    """The tool and its calls are made up."""
+    place = {"city": ("string", True), "zone": (frozenset(["north", "south"]), False)}
+    tools = {"route": {"stops": ([place], True), "grid": ([["integer"]], False), "mode": (frozenset(["car", "foot"]), True)}}
+    calls = {
+        '{"stops": [{"city": "A"}, {"city": "B", "zone": "south"}], "mode": "car", "grid": [[1, 2], []]}': [],
+        '{"stops": [], "mode": "foot"}': [],
+        '{"stops": {"city": "A"}, "mode": 3}': ["stops is not array", "mode is not one of car, foot"],
+        '{"stops": [{"zone": "up", "x": 1}, "B", null], "mode": "car", "grid": [[1, "2"], 3]}': [
+            "missing stops[0].city", "stops[0].zone is not one of north, south", "unknown stops[0].x",
+            "stops[1] is not object", "stops[2] is not object", "grid[0][1] is not integer", "grid[1] is not array",
+        ],
+    }
+    table = spark.createDataFrame([("route", c) for c in calls], "name string, arguments string")
+    found = table.select("arguments", argument_errors(table["name"], table["arguments"], tools).alias("errors"))
+    assert {r["arguments"]: r["errors"] for r in found.collect()} == calls
