@@ -35,6 +35,8 @@ SHINGLE = 5
 SIMILAR = 85
 #: Signature coordinates. Texts that share half of their shingles agree on too few of them to be compared.
 COORDINATES = 64
+#: Shingles hashed at once; their values for all coordinates fit the processor's cache.
+SLICE = 512
 #: Coordinate values are counted in this many bins, which hold 8 MB at any size of the corpus.
 BINS = 1 << 20
 #: Members, and shingles of members, in one part of a posting or group.
@@ -51,9 +53,12 @@ def shingle_set(data: bytes) -> np.ndarray:
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """The lowest value of each of ``COORDINATES`` hash functions over the set."""
-    lowest = np.empty(COORDINATES, np.uint64)
-    for i, (a, b) in enumerate(_FACTORS.T):
-        lowest[i] = ((shingles ^ b) * a).min()
+    factors, masks = _FACTORS[:, :, None]
+    lowest = np.full(COORDINATES, np.iinfo(np.uint64).max)
+    for start in range(0, len(shingles), SLICE):
+        hashed = shingles[start : start + SLICE] ^ masks
+        hashed *= factors
+        np.minimum(lowest, hashed.min(1), out=lowest)
     return lowest
 
 
