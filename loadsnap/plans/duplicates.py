@@ -46,7 +46,8 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     own = sized.where(_edits(F.col("length")) > 0).select("text", "length", F.explode(_pieces(F.col("length"))).alias("p"))
     own = own.select("text", "length", "p.piece", cut(F.col("text"), F.col("p.start"), F.col("p.end") - F.col("p.start")).alias("part"))
     counts = own.groupBy("length", "piece", "part").agg(F.count("*").alias("n"))
-    counted = own.join(counts, ["length", "piece", "part"])
+    # The saved texts are small beside their pieces. Sizes are estimated from the former, hence the hints against a broadcast.
+    counted = own.join(counts.hint("merge"), ["length", "piece", "part"])
     rarest = counted.groupBy("text", "length").agg(F.sort_array(F.collect_list(F.struct("n", "piece", "part"))).alias("parts"))
     rarest = rarest.select(
         F.col("text").alias("a"), "length", F.explode(F.slice("parts", F.lit(1), _edits(F.col("length")) + 1)).alias("p")
@@ -65,7 +66,7 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     places = places.where((start >= 0) & (start + size <= F.length("text"))).select(
         F.col("text").alias("b"), "length", "p.piece", cut(F.col("text"), start, size).alias("part")
     )
-    pairs = rarest.join(places, ["length", "piece", "part"]).where((F.length("b") < F.col("length")) | (F.col("b") < F.col("a")))
+    pairs = rarest.join(places.hint("merge"), ["length", "piece", "part"]).where((F.length("b") < F.col("length")) | (F.col("b") < F.col("a")))
     distance = F.levenshtein("a", "b", EDITS)
     pairs = pairs.select("a", "b", distance.alias("distance"), _edits(F.col("length")).alias("most"))
     return pairs.where("distance between 1 and most").select("a", "b", "distance").distinct()

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from loadsnap.jobs import reports
-from loadsnap.plans.duplicates import duplicate_product_groups
+from loadsnap.plans.duplicates import duplicate_product_groups, similar_texts
 
 
 def distance(a, b, most=4):
@@ -74,3 +74,9 @@ def test_a_common_ending_brings_no_products_together(spark):
     # 20,000 made-up names of one length with the same long ending: comparing them all would take hours.
     names = spark.range(20_000).selectExpr("cast(id as string) product_code", "concat(substring(sha2(cast(id as string), 256), 1, 24), ' limited edition') product_desc")
     assert duplicate_product_groups(names).count() == 0
+
+
+def test_pieces_of_the_texts_are_not_sent_to_every_task(spark):
+    # Each text has some hundred pieces, so a table of texts that is small enough to be broadcast has pieces that are not.
+    texts = spark.range(100).selectExpr("sha2(cast(id as string), 256) text")
+    assert "Broadcast" not in similar_texts(texts)._jdf.queryExecution().executedPlan().toString()
