@@ -1,10 +1,9 @@
 """Incremental tenant refresh: fold only new load files into kept per-key state, then publish.
 
-Every entity's load files arrive in its own folder. One streaming query per entity keeps the newest
-version and the row count of every key in Spark's state store (see ``streaming.maintain``); each run
-takes all files not yet taken (``availableNow``) and stops. A batch hands over only the keys that it
-changed. They are merged into the entity's kept state (keys, newest row, its ``load_date`` and the key's
-row count) under ``<state_root>/<entity>/``, where only the months that they fall in are rewritten.
+Every entity's load files arrive in its own folder. One streaming query per entity takes all files not
+yet taken (``availableNow``) and stops (see ``streaming.maintain``). Their rows are merged into the entity's
+kept state (keys, newest row, its ``load_date`` and the key's row count) under ``<state_root>/<entity>/``,
+where only the months that they fall in are rewritten.
 
 When all entities are folded, the snapshots of those that changed are written, staged and published
 together, as the full refresh does it. A record under ``<state_root>/`` names the state that each

@@ -1,20 +1,21 @@
 """Structured Streaming maintenance of snapshots and reports from streams of load files.
 
-Each stream keeps its state in Spark's state store through a streaming aggregation without a
-watermark, because a load of any age may still win for a key:
+The state of a keyed stream is a table of its own (``PartitionedVersions``): one row per key with its
+newest version, that version's ``load_date`` and the number of rows seen. There is no watermark,
+because a load of any age may still win for a key. Each batch is combined with the months of the
+table that its keys fall in, and only these are rewritten:
 
 * the newest version of each key is ``max(struct(load_date, payload...))`` per key. Struct
   ordering compares fields left to right with NULL lowest, which is exactly the snapshot rule
   (greatest load_date, NULL load_date lowest, ties to the greatest payload), so the streamed
   result equals the batch snapshot whatever the batching or arrival order;
-* counts are plain per-group counts.
+* counts are sums of the counts before and those of the batch.
 
-Keyed outputs (snapshots, the negative-stock set, the daily sales report, per-load counts)
-run in update mode: each batch receives only the groups whose aggregate changed and rewrites
-only the output partitions (months of the dated key part, or load months) they fall in
-(``PartitionedVersions``). The comment metrics are running totals: a batch adds its authors not seen
+Reports (negative stock, daily sales, counts per load) are made anew for the touched months of their
+table. Nothing is kept in Spark's state store, so executors need no memory for keys that a batch
+does not touch. The comment metrics are running totals: a batch adds its authors not seen
 before and its upvotes to those of the batch before (``VersionedOutput``).
-Progress and state live in the checkpoint folder: a restart resumes after the last committed
+Progress lives in the checkpoint folder: a restart resumes after the last committed
 batch and a replayed batch rewrites nothing. ``trigger(availableNow=True)`` processes every file present
 at start and stops, which suits scheduled runs; the same code runs continuously with a
 processing-time trigger.
@@ -32,7 +33,7 @@ from loadsnap.plans.current import INVENTORY_CURRENT_SQL
 from loadsnap.functions.normalize import month_id
 from loadsnap.plans.entities import ENTITIES, EntitySpec
 from loadsnap.plans.sales_reports import daily_sales_by_location
-from loadsnap.streaming.partitioned import PartitionedVersions, part_of
+from loadsnap.streaming.partitioned import PartitionedVersions
 from loadsnap.streaming.versions import VersionedOutput
 
 NEWEST = "_newest"
@@ -48,21 +49,18 @@ def parquet_stream(spark: SparkSession, source: str, schema: StructType | None =
     return reader.parquet(source)
 
 
-def newest_per_key(stream: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Streaming state: per key the newest version (whole row) and the number of rows seen."""
-    conformed = spec.conform(stream)
-    return conformed.groupBy(*spec.keys).agg(
-        F.max(F.struct(spec.version, *spec.payload)).alias(NEWEST),
-        F.count(F.lit(1)).alias(ROWS),
-    )
+def versions(history: DataFrame, spec: EntitySpec) -> DataFrame:
+    """The rows of a load history as rows of the kept table, each counting once."""
+    return spec.conform(history).withColumn(ROWS, F.lit(1).cast("long"))
 
 
-def unpack(state: DataFrame, spec: EntitySpec, keep_version: bool = False) -> DataFrame:
-    """Snapshot rows from ``newest_per_key`` state, in the snapshot's column order."""
-    cols = [F.col(c) if c in spec.keys else F.col(f"{NEWEST}.{c}").alias(c) for c in spec.columns]
-    if keep_version:
-        cols += [F.col(f"{NEWEST}.{spec.version}").alias(spec.version), F.col(ROWS)]
-    return state.select(*cols)
+def newest_per_key(rows: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Per key the newest version (whole row, with its ``load_date``) and the number of rows seen."""
+    newest = rows.groupBy(*spec.keys).agg(
+        F.max(F.struct(spec.version, *spec.payload)).alias(NEWEST), F.sum(ROWS).alias(ROWS)
+    )
+    cols = [F.col(c) if c in spec.keys else F.col(f"{NEWEST}.{c}").alias(c) for c in (*spec.columns, spec.version)]
+    return newest.select(*cols, ROWS)
 
 
 # Month of the dated key part, so a batch rewrites only the months its changed keys fall in.
@@ -82,13 +80,10 @@ def key_partition(entity: str) -> Column:
     return MONTH_OF_KEY[entity]() if entity in MONTH_OF_KEY else F.lit(0)
 
 
-def run_update(aggregated: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Run an update-mode aggregation to the end of the available input.
-
-    Each batch hands ``handle`` only the groups whose aggregate changed in that batch.
-    """
+def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand the rows of all available input to ``handle``, batch by batch."""
     query = (
-        aggregated.writeStream.outputMode("update")
+        stream.writeStream.outputMode("append")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -97,8 +92,12 @@ def run_update(aggregated: DataFrame, handle: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def _snapshot_schema(spark: SparkSession, source: str, spec: EntitySpec, keep_version: bool = False) -> StructType:
-    return unpack(newest_per_key(spark.read.parquet(source), spec), spec, keep_version).schema
+def _kept_table(
+    spark: SparkSession, source: str, root: str, spec: EntitySpec, keep_version: bool = False
+) -> PartitionedVersions:
+    stored = versions(spark.read.parquet(source), spec).schema
+    shown = stored if keep_version else StructType([stored[c] for c in spec.columns])
+    return PartitionedVersions(spark, root, shown, stored)
 
 
 def maintain_state(
@@ -108,84 +107,76 @@ def maintain_state(
     output_root: str,
     checkpoint: str,
     max_files: int | None = None,
-    keep: Column | None = None,
     keep_version: bool = True,
 ) -> PartitionedVersions:
     """Fold all new files of ``source`` into the entity's newest rows under ``output_root``.
 
-    ``keep_version`` adds the rows' ``load_date`` and each key's row count. ``keep`` optionally
-    restricts the rows (a changed key whose new row fails it leaves the output).
+    The files there also hold the rows' ``load_date`` and each key's row count; ``keep_version`` shows them to readers.
     """
     spec = ENTITIES[entity]
-    table = PartitionedVersions(spark, output_root, _snapshot_schema(spark, source, spec, keep_version))
-    partition = key_partition(entity)
+    table = _kept_table(spark, source, output_root, spec, keep_version)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        changed = unpack(batch, spec, keep_version).persist()
-        try:
-            table.merge(changed, batch_id, spec.keys, partition, keep)
-        finally:
-            changed.unpersist()
+        if not table.has(batch_id):
+            table.merge(versions(batch, spec), batch_id, lambda rows: newest_per_key(rows, spec), key_partition(entity))
 
-    run_update(newest_per_key(parquet_stream(spark, source, max_files=max_files), spec), handle, checkpoint)
+    run_batches(parquet_stream(spark, source, max_files=max_files), handle, checkpoint)
     return table
 
 
 def maintain_current(
+    spark: SparkSession, entity: str, source: str, output_root: str, checkpoint: str, max_files: int | None = None
+) -> DataFrame:
+    """Keep ``<output_root>`` equal to the entity's current snapshot over all files so far."""
+    return maintain_state(spark, entity, source, output_root, checkpoint, max_files, keep_version=False).read()
+
+
+def maintain_report(
     spark: SparkSession,
     entity: str,
     source: str,
     output_root: str,
     checkpoint: str,
+    name: str,
+    report: Callable[[DataFrame], DataFrame],
     max_files: int | None = None,
-    keep: Column | None = None,
-) -> DataFrame:
-    """Keep ``<output_root>`` equal to the entity's current snapshot over all files so far."""
-    return maintain_state(spark, entity, source, output_root, checkpoint, max_files, keep, keep_version=False).read()
-
-
-def maintain_daily_sales_by_location(
-    spark: SparkSession, source: str, output_root: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
-    """Daily store revenue per currency over current sales; restatements replace their old rows.
+    """Keep ``<output_root>/<name>`` equal to ``report`` of the entity's current snapshot.
 
-    The sales snapshot is kept month-partitioned under ``<root>/snapshot``; each batch
-    recomputes the daily report only for the months its changed keys fall in.
+    The snapshot is kept month-partitioned under ``<output_root>/snapshot``; each batch makes the report
+    anew for the months its keys fall in, so the report must have the key's dated part.
     """
-    spec = ENTITIES["sales"]
+    spec, partition = ENTITIES[entity], key_partition(entity)
     root = output_root.rstrip("/")
-    schema = _snapshot_schema(spark, source, spec)
-    snapshot = PartitionedVersions(spark, f"{root}/snapshot", schema)
-    report_schema = daily_sales_by_location(spark.createDataFrame([], schema)).schema
-    report = PartitionedVersions(spark, f"{root}/daily", report_schema)
-    partition = key_partition("sales")
+    snapshot = _kept_table(spark, source, f"{root}/snapshot", spec)
+    output = PartitionedVersions(spark, f"{root}/{name}", report(spark.createDataFrame([], snapshot.schema)).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if report.has(batch_id):
+        if output.has(batch_id):
             return
-        changed = unpack(batch, spec).persist()
-        try:
-            touched = [r[0] for r in changed.select(part_of(partition)).distinct().collect()]
-            if not snapshot.has(batch_id):
-                snapshot.merge(changed, batch_id, spec.keys, partition)
-            rows = snapshot.read(touched)
-            report.replace(batch_id, touched, daily_sales_by_location(rows), partition)
-        finally:
-            changed.unpersist()
+        if snapshot.has(batch_id):
+            touched = snapshot.touched(versions(batch, spec), partition)
+        else:
+            touched = snapshot.merge(versions(batch, spec), batch_id, lambda rows: newest_per_key(rows, spec), partition)
+        output.replace(batch_id, touched, report(snapshot.read(touched)), partition)
+
+    run_batches(parquet_stream(spark, source, max_files=max_files), handle, checkpoint)
+    return output.read()
 
-    run_update(newest_per_key(parquet_stream(spark, source, max_files=max_files), spec), handle, checkpoint)
-    return report.read()
+
+def maintain_daily_sales_by_location(
+    spark: SparkSession, source: str, output_root: str, checkpoint: str, max_files: int | None = None
+) -> DataFrame:
+    """Daily store revenue per currency over current sales; restatements replace their old rows."""
+    return maintain_report(spark, "sales", source, output_root, checkpoint, "daily", daily_sales_by_location, max_files)
 
 
 def maintain_negative_stock(
     spark: SparkSession, source: str, output_root: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Current inventory positions whose stock is zero or negative."""
-    return maintain_current(
-        spark, "inventory", source, output_root, checkpoint, max_files, keep=F.col("stock_quantity") <= 0
-    )
+    negative = lambda stock: stock.where("stock_quantity <= 0")
+    return maintain_report(spark, "inventory", source, output_root, checkpoint, "negative", negative, max_files)
 
 
 def load_counts(state: DataFrame, version: str = "load_date") -> DataFrame:
@@ -199,18 +190,20 @@ def maintain_sales_load_counts(
 ) -> DataFrame:
     """Rows and distinct keys delivered per load, over all sales files so far.
 
-    The state holds a row count per (load, key). Each batch merges its changed (load, key)
-    counts into a table partitioned by load month under ``<root>/pairs`` and recounts only the
-    loads it touched into ``<root>/counts``.
+    A table partitioned by load month under ``<root>/pairs`` holds a row count per (load, key). Each batch
+    adds its own to those of the months it touches and recounts only their loads into ``<root>/counts``.
     """
     spec = ENTITIES["sales"]
     root = output_root.rstrip("/")
     pair_keys = [spec.version, *spec.keys]
 
-    def per_pair(df: DataFrame) -> DataFrame:
-        return spec.conform(df).groupBy(*pair_keys).agg(F.count(F.lit(1)).alias(ROWS))
+    def pairs_of(history: DataFrame) -> DataFrame:
+        return versions(history, spec).select(*pair_keys, ROWS)
+
+    def per_pair(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*pair_keys).agg(F.sum(ROWS).alias(ROWS))
 
-    pair_schema = per_pair(spark.read.parquet(source)).schema
+    pair_schema = pairs_of(spark.read.parquet(source)).schema
     pairs = PartitionedVersions(spark, f"{root}/pairs", pair_schema)
     counts = PartitionedVersions(spark, f"{root}/counts", load_counts(spark.createDataFrame([], pair_schema)).schema)
     partition = F.date_format(spec.version, "yyyyMM")
@@ -218,16 +211,13 @@ def maintain_sales_load_counts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if counts.has(batch_id):
             return
-        changed = batch.persist()
-        try:
-            touched = [r[0] for r in changed.select(part_of(partition)).distinct().collect()]
-            if not pairs.has(batch_id):
-                pairs.merge(changed, batch_id, pair_keys, partition)
-            counts.replace(batch_id, touched, load_counts(pairs.read(touched)), partition)
-        finally:
-            changed.unpersist()
-
-    run_update(per_pair(parquet_stream(spark, source, max_files=max_files)), handle, checkpoint)
+        if pairs.has(batch_id):
+            touched = pairs.touched(pairs_of(batch), partition)
+        else:
+            touched = pairs.merge(pairs_of(batch), batch_id, per_pair, partition)
+        counts.replace(batch_id, touched, load_counts(pairs.read(touched)), partition)
+
+    run_batches(parquet_stream(spark, source, max_files=max_files), handle, checkpoint)
     return counts.read()
 
 
@@ -277,15 +267,7 @@ def maintain_comment_metrics(
         totals = both.agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in none.schema])
         output.write(totals, batch_id)
 
-    changes = comment_changes(reader.json(source))
-    query = (
-        changes.writeStream.outputMode("append")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_batches(comment_changes(reader.json(source)), handle, checkpoint)
     average = F.try_divide(F.col("upvotes").cast("double"), F.col("counted").cast("double"))
     return (output.read() or none).select("unique_authors", average.alias("average_upvotes"))
 

@@ -1,9 +1,8 @@
 """Partitioned, manifest-versioned outputs for keyed streams: rewrite only touched partitions.
 
-A keyed streaming aggregation in update mode hands each batch only the keys whose newest
-version changed. The output table is split by a partition expression derived from the key
-(for dated keys, the month), and a batch rewrites only the partitions its changed keys fall
-into: old rows of those partitions, minus the changed keys, plus the changed rows. Daily
+The table holds one row per key and is the stream's only state. It is split by a partition
+expression derived from the key (for dated keys, the month), and a batch rewrites only the
+partitions its keys fall into: their old rows and the new ones, combined to one row per key. Daily
 loads with restatements reaching back a few weeks touch a few months, so a batch costs the
 size of those months instead of the whole table.
 
@@ -24,13 +23,12 @@ manifest. ``sweep`` keeps those of the newest manifests and deletes the others t
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadsnap.functions.normalize import null_safe_equal
 from loadsnap.sinks.files import exists, list_names, read_text, remove_own, write_text_atomically
 
 PART = "output_part"
@@ -42,10 +40,13 @@ def part_of(partition: Column) -> Column:
 
 
 class PartitionedVersions:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    """``stored`` names the columns in the files if they are more than those that readers see (``schema``)."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, stored: StructType | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.stored = stored or schema
         self._written: set[int] = set()
 
     def _manifest_path(self, batch_id: int) -> str:
@@ -67,12 +68,15 @@ class PartitionedVersions:
             return {}
         return json.loads(read_text(self.spark, self._manifest_path(ids[-1])))
 
-    def read(self, parts: Sequence[str] | None = None, before: int | None = None) -> DataFrame:
+    def read(
+        self, parts: Sequence[str] | None = None, before: int | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        schema = schema or self.schema
         manifest = self.current(before)
         folders = [f for p, f in manifest.items() if parts is None or p in parts]
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _write_manifest(self, batch_id: int, parts: dict[str, str]) -> None:
         write_text_atomically(self.spark, self._manifest_path(batch_id), json.dumps(parts, sort_keys=True))
@@ -82,7 +86,7 @@ class PartitionedVersions:
         previous = self.current(before=batch_id)
         out = self._batch_path(batch_id)
         self._written.add(batch_id)
-        tagged = rows.select(*self.schema.fieldNames(), part_of(partition).alias(PART))
+        tagged = rows.select(*self.stored.fieldNames(), part_of(partition).alias(PART))
         # Rebalancing on the partition lets adaptive execution write one file for a small
         # partition and split a large one over several tasks.
         tagged.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(out)
@@ -95,24 +99,18 @@ class PartitionedVersions:
                 parts.pop(p, None)
         self._write_manifest(batch_id, parts)
 
+    def touched(self, rows: DataFrame, partition: Column) -> list[str]:
+        return [r[0] for r in rows.select(part_of(partition)).distinct().collect()]
+
     def merge(
-        self,
-        changed: DataFrame,
-        batch_id: int,
-        keys: Sequence[str],
-        partition: Column,
-        keep: Column | None = None,
-    ) -> None:
-        """Replace the rows of changed keys; ``keep`` filters which changed rows stay in."""
-        touched = [r[0] for r in changed.select(part_of(partition)).distinct().collect()]
-        old = self.read(touched, before=batch_id)
-        kept = old.join(
-            changed.select(*[F.col(k).alias(f"_c_{k}") for k in keys]),
-            null_safe_equal([F.col(k) for k in keys], [F.col(f"_c_{k}") for k in keys]),
-            "left_anti",
-        )
-        incoming = changed if keep is None else changed.where(keep)
-        self.replace(batch_id, touched, kept.unionByName(incoming.select(*self.schema.fieldNames())), partition)
+        self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame], partition: Column
+    ) -> list[str]:
+        """Add ``rows`` to the table; ``combine`` makes one row per key of old and new ones. Returns the touched partitions."""
+        touched = self.touched(rows, partition)
+        old = self.read(touched, before=batch_id, schema=self.stored)
+        both = old.unionByName(rows.select(*self.stored.fieldNames()))
+        self.replace(batch_id, touched, combine(both), partition)
+        return touched
 
     def outdated(self, keep: int = 2) -> dict[int, list[str]]:
         """By batch, the folders and manifests that the ``keep`` newest manifests do not need.

@@ -46,6 +46,7 @@ def test_sales_stream_equals_snapshot_across_restart(spark, small_dir, scratch_d
     _arrive(spark, files[2:], src)
     result = maintain.maintain_current(spark, "sales", src, out, ck, max_files=1)
     _same(result, current_jobs.sales_current(spark, small_dir))
+    assert not os.path.exists(f"{ck}/state")  # all state is in the output
     table = PartitionedVersions(spark, out, result.schema)
     manifests = table.manifests()
     # A run without new files changes nothing.
@@ -93,6 +94,7 @@ def test_daily_sales_stream_equals_batch_report(spark, small_dir, scratch_dir):
     _arrive(spark, files, src)
     result = maintain.maintain_daily_sales_by_location(spark, src, f"{scratch_dir}/out", f"{scratch_dir}/ck", 2)
     _same(result, report_jobs.daily_sales_by_location(spark, small_dir))
+    assert not os.path.exists(f"{scratch_dir}/ck/state")
 
 
 def test_load_counts_stream(spark, small_dir, scratch_dir):
@@ -106,6 +108,7 @@ def test_load_counts_stream(spark, small_dir, scratch_dir):
         F.count_distinct(F.struct("product_code", "location_code", "sales_date")).alias("distinct_keys"),
     )
     _same(result, expected)
+    assert not os.path.exists(f"{scratch_dir}/ck/state")
 
 
 def test_negative_stock_stream(spark, small_dir, scratch_dir):
@@ -173,6 +176,7 @@ def test_sweep_leaves_two_versions_and_the_stream_goes_on(spark, scratch_dir):
     for i in range(1, 10):
         deliver(i)
     later = maintain.maintain_state(spark, *args, max_files=1, keep_version=False)
+    assert not os.path.exists(f"{scratch_dir}/ck/state")  # nothing beside the versions grows with the keys
     # A batch that stopped half-way, made up for the test, left a folder that no manifest names.
     os.makedirs(f"{out}/data/batch=000000000005/output_part=x")
     before = {i: later.read(before=i + 1).count() for i in later.manifests()[-2:]}
@@ -209,6 +213,7 @@ def test_incremental_tenant_equals_full_refresh(spark, small_dir, scratch_dir):
         _same(published, expected)
         assert counts[e]["input_rows"] == raw.count()
         assert counts[e]["current_rows"] == expected.count()
+        assert not os.path.exists(f"{scratch_dir}/ck/{e}/state")
 
 
 def _published(folder, entities):
