@@ -68,7 +68,8 @@ def look_up(rows: DataFrame, point: str, group: Sequence[str], **timelines: Data
     A timeline has the columns of ``group`` and then start, end and value, as ``resolve_periods`` gives them.
     """
     keys = [F.col(c) for c in group]
-    asked = rows.select(*keys, F.col(point).cast("long").alias("_at"), F.lit(1).alias("_turn"), F.struct(*rows.columns).alias("_row"))
+    others = F.struct(*[c for c in rows.columns if c not in group]).alias("_row")
+    asked = rows.select(*keys, F.col(point).cast("long").alias("_at"), F.lit(1).alias("_turn"), others)
     for name, timeline in timelines.items():
         start, end, value = timeline.columns[len(group) :]
         stretch = F.struct(F.col(end).alias("end"), F.col(value).alias("value")).alias(f"_{name}")
@@ -76,7 +77,8 @@ def look_up(rows: DataFrame, point: str, group: Sequence[str], **timelines: Data
         asked = asked.unionByName(stretches, allowMissingColumns=True)
     so_far = Window.partitionBy(*keys).orderBy("_at", "_turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last = [F.last(f"_{name}", ignorenulls=True).over(so_far).alias(f"_{name}") for name in timelines]
-    found = asked.select("_at", "_row", *last).where("_row is not null")
+    found = asked.select(*keys, "_at", "_row", *last).where("_row is not null")
     return found.select(
-        "_row.*", *[F.when(F.col(f"_{n}.end") >= F.col("_at"), F.col(f"_{n}.value")).alias(n) for n in timelines]
+        *[F.col(c if c in group else f"_row.{c}") for c in rows.columns],
+        *[F.when(F.col(f"_{n}.end") >= F.col("_at"), F.col(f"_{n}.value")).alias(n) for n in timelines],
     )

@@ -15,7 +15,7 @@ from loadsnap.plans.current import (
     PROMOTION_CURRENT_SQL,
     SALES_CURRENT_SQL,
 )
-from loadsnap.plans.pricing import price_on_sales_date
+from loadsnap.plans.pricing import with_list_price
 
 KEYS = ("location_code", "product_code", "day")
 SOLD = ("sales_quantity", "sales_revenue", "currency_code")
@@ -45,8 +45,6 @@ def store_product_day_facts(
     facts = either.groupBy(*KEYS).agg(
         F.first("sold", ignorenulls=True).alias("sold"), F.first("stock", ignorenulls=True).alias("stock")
     )
-    days = facts.select("product_code", "location_code", F.col("day").alias("sales_date"))
-    prices = price_on_sales_date(days, price).withColumnRenamed("sales_date", "day")
     promoted = promotion.groupBy("product_code", F.col("receipt_date").alias("day")).agg(
         F.sum("quantity").alias("promotion_quantity")
     )
@@ -54,7 +52,7 @@ def store_product_day_facts(
         F.sum("yolcusayisi").alias("passengers")
     )
     return (
-        facts.join(prices, list(KEYS), "left")
+        with_list_price(facts, "day", price)
         .join(promoted, ["product_code", "day"], "left")
         .join(location.select("location_code", "region_name"), "location_code", "left")
         .join(product.select("product_code", "hierarchy_1_code"), "product_code", "left")

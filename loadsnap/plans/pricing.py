@@ -39,10 +39,15 @@ def _list_prices(periods: DataFrame) -> DataFrame:
     return resolve_periods(lists, KEYS[:2], "_from", "_to", "_best")
 
 
+def with_list_price(rows: DataFrame, day: str, price: DataFrame) -> DataFrame:
+    """``rows`` (product_code, location_code, ``day``, ...) with the RETAIL list price valid at the store on the day."""
+    found = look_up(rows.withColumn("_day_id", id_from_date(day)), "_day_id", KEYS[:2], listed=_list_prices(price))
+    return found.select(*rows.columns, F.col("listed.price").alias("list_price"), F.col("listed.currency").alias("list_currency"))
+
+
 def price_on_sales_date(sales: DataFrame, price: DataFrame) -> DataFrame:
     """For each current sale, the RETAIL list price valid at its store on its day."""
-    found = look_up(_sold(sales), "_day_id", KEYS[:2], listed=_list_prices(price))
-    return found.select(*KEYS, F.col("listed.price").alias("list_price"), F.col("listed.currency").alias("list_currency"))
+    return with_list_price(sales.select(*KEYS).dropna(), "sales_date", price)
 
 
 def price_known_at_sale(sales: DataFrame, price: DataFrame, price_history: DataFrame) -> DataFrame:
