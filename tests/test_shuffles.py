@@ -14,3 +14,7 @@ def test_facts_read_each_table_once(spark, small_dir):
     needed = ("sales", "inventory", "price", "promotion", "location", "product", "passenger")
     tables = [reports.snapshot(spark, small_dir, e) for e in needed]
     assert plan(facts.store_product_day_facts(*tables)).count("FileScan parquet") == len(needed)
+
+
+def test_known_prices_need_only_the_keys_of_sales(spark, small_dir):
+    assert "sales_revenue" not in plan(reports.price_known_at_sale(spark, small_dir))
