@@ -90,9 +90,10 @@ def key_gaps(history: DataFrame, spec: EntitySpec) -> DataFrame:
     ``conflicts`` counts the keys with several distinct rows in one load, ``differing`` those in which
     the column has several values and ``resolved`` those in which each row has a value of its own.
     """
-    rows = spec.conform(history).where(F.col(spec.version).isNotNull()).distinct()
-    place = F.struct(*spec.keys, spec.version).alias("place")  # never NULL itself, so NULL key parts match
-    shared = rows.groupBy(place).count().where("count >= 2").select("place")
+    place = [*spec.keys, spec.version]
+    # Dealt by place once, so that equal rows and those of one conflict meet without further shuffles.
+    rows = spec.conform(history).where(F.col(spec.version).isNotNull()).repartition(*place).distinct()
+    shared = rows.withColumn("_rows", F.count("*").over(Window.partitionBy(*place))).where("_rows >= 2")
     cells = F.array(
         *[
             F.struct(F.lit(f.name).alias("column_name"), comparable_text(f).alias("value"))
@@ -100,7 +101,7 @@ def key_gaps(history: DataFrame, spec: EntitySpec) -> DataFrame:
             if f.name in spec.payload
         ]
     )
-    values = rows.select(place, cells.alias("cells")).join(shared, "place", "left_semi").select("place", F.inline("cells"))
+    values = shared.select(F.struct(*place).alias("place"), F.inline(cells))
     per_conflict = (
         values.groupBy("place", "column_name", "value")
         .agg(F.count("*").alias("rows"))
@@ -130,13 +131,17 @@ def _input_keys(history: DataFrame, spec: EntitySpec) -> list[str]:
     return [by_lower[spec.sources.get(k, k).lower()] for k in spec.keys]
 
 
-def unchanged_loads(history: DataFrame, spec: EntitySpec) -> DataFrame:
-    """``place``: (key, load) of every load that repeats the key's only row of the load before."""
+def unchanged_loads(history: DataFrame, spec: EntitySpec, repeats: bool = True) -> DataFrame:
+    """``place``: (key, load) of every load that repeats the key's only row of the load before.
+
+    ``repeats`` is False for a ``history`` that is known to hold each row once.
+    """
     keys = _input_keys(history, spec)
     others = [c for c in history.columns if c not in keys and c != spec.version]
+    rows = history.distinct() if repeats else history
     per_load = (
-        history.where(F.col(spec.version).isNotNull())
-        .distinct()
+        rows.where(F.col(spec.version).isNotNull())
+        .repartition(*keys)  # serves both the grouping and the order of a key's loads
         .groupBy(*keys, spec.version)
         .agg(F.count("*").alias("_rows"), F.first(F.struct(*others)).alias("_values"))
     )
@@ -146,10 +151,11 @@ def unchanged_loads(history: DataFrame, spec: EntitySpec) -> DataFrame:
     return per_load.withColumn("_same", same).where("_same").select(F.struct(*keys, spec.version).alias("place"))
 
 
-def compacted(history: DataFrame, unchanged: DataFrame, spec: EntitySpec) -> DataFrame:
-    """``history`` with each row once and without the ``unchanged`` loads."""
+def compacted(history: DataFrame, unchanged: DataFrame, spec: EntitySpec, repeats: bool = True) -> DataFrame:
+    """``history`` with each row once and without the ``unchanged`` loads; ``repeats`` as in ``unchanged_loads``."""
     place = F.struct(*_input_keys(history, spec), spec.version)
-    return history.distinct().join(unchanged, place == F.col("place"), "left_anti")
+    rows = history.distinct() if repeats else history
+    return rows.join(unchanged, place == F.col("place"), "left_anti")
 
 
 def fullest_load(history: DataFrame) -> dt.datetime | None:

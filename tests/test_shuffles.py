@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from loadsnap.jobs import reports
-from loadsnap.plans import facts
+from loadsnap.plans import deliveries, facts
+from loadsnap.plans.entities import SALES
 
 
 def plan(df):
@@ -18,3 +19,8 @@ def test_facts_read_each_table_once(spark, small_dir):
 
 def test_known_prices_need_only_the_keys_of_sales(spark, small_dir):
     assert "sales_revenue" not in plan(reports.price_known_at_sale(spark, small_dir))
+
+
+def test_key_gaps_read_the_history_once(spark, small_dir):
+    sales = spark.read.parquet(f"{small_dir}/input_sales.parquet")
+    assert plan(deliveries.key_gaps(sales, SALES)).count("FileScan parquet") == 1
