@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadsnap.jobs.tenant import EXTRA_VIEWS, in_parallel, refresh_tenant
 from loadsnap.plans import deliveries
 from loadsnap.plans.entities import ENTITIES
-from loadsnap.session import work_dir
+from loadsnap.session import saved, work_dir
 from loadsnap.sinks.files import write_snapshot
 from loadsnap.sources.tables import TableSource
 
@@ -35,13 +35,11 @@ def load_history_compact(spark: SparkSession, input_root: str, output_root: str
     """
     source = TableSource(spark, input_root)
     target = TableSource(spark, output_root or work_dir(spark, "compacted"))
-    scratch = work_dir(spark, "unchanged-loads")
-
     def compact(entity: str) -> tuple[str, int, int, int, int]:
         spec, history = ENTITIES[entity], source.read(entity)
-        write_snapshot(deliveries.unchanged_loads(history, spec), f"{scratch}/{entity}")
-        unchanged = spark.read.parquet(f"{scratch}/{entity}")
-        write_snapshot(deliveries.compacted(history, unchanged, spec), target.path(entity))
+        distinct = saved(history.distinct(), "distinct-rows")
+        unchanged = saved(deliveries.unchanged_loads(distinct, spec, repeats=False), "unchanged-loads")
+        write_snapshot(deliveries.compacted(distinct, unchanged, spec, repeats=False), target.path(entity))
         rows, dropped, kept = history.count(), unchanged.count(), target.read(entity).count()
         return entity, rows, rows - dropped - kept, dropped, kept
 

@@ -24,3 +24,8 @@ def test_known_prices_need_only_the_keys_of_sales(spark, small_dir):
 def test_key_gaps_read_the_history_once(spark, small_dir):
     sales = spark.read.parquet(f"{small_dir}/input_sales.parquet")
     assert plan(deliveries.key_gaps(sales, SALES)).count("FileScan parquet") == 1
+
+
+def test_unchanged_loads_of_distinct_rows_take_one_shuffle(spark, small_dir):
+    sales = spark.read.parquet(f"{small_dir}/input_sales.parquet").distinct().localCheckpoint()
+    assert plan(deliveries.unchanged_loads(sales, SALES, repeats=False)).count("Exchange ") == 1
