@@ -60,6 +60,17 @@ def test_single_file_export(spark, sf_dir, scratch_dir):
     assert [n for n in os.listdir(f"{scratch_dir}/sales") if not n.startswith(".")] == ["sales_current.parquet"]
 
 
+def test_the_file_is_copied_from_written_rows_without_a_shuffle(spark, small_dir, scratch_dir):
+    sales = current_jobs.sales_current(spark, small_dir)
+    spark.sparkContext.setJobGroup("single-file", "")
+    staged = stage_single_file(sales, f"{scratch_dir}/sales.parquet")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(i).stageIds) for i in tracker.getJobIdsForGroup("single-file")] == [1]
+    copy = spark.read.parquet(staged.data_file)
+    assert copy.exceptAll(sales).count() == 0 and sales.exceptAll(copy).count() == 0
+
+
 def test_single_file_export_of_empty_input_keeps_schema(spark, sf_dir, scratch_dir):
     empty = current_jobs.sales_current(spark, sf_dir).where("1 = 0")
     target = f"{scratch_dir}/sales/sales_current.parquet"
