@@ -38,6 +38,7 @@ from loadsnap.streaming.versions import VersionedOutput
 
 NEWEST = "_newest"
 ROWS = "_rows"
+KEY_HASH = "_key_hash"
 
 
 def parquet_stream(spark: SparkSession, source: str, schema: StructType | None = None, max_files: int | None = None):
@@ -55,8 +56,11 @@ def versions(history: DataFrame, spec: EntitySpec) -> DataFrame:
 
 
 def newest_per_key(rows: DataFrame, spec: EntitySpec) -> DataFrame:
-    """Per key the newest version (whole row, with its ``load_date``) and the number of rows seen."""
-    newest = rows.groupBy(*spec.keys).agg(
+    """Per key the newest version (whole row, with its ``load_date``) and the number of rows seen.
+
+    Spark sorts the rows for this. Codes often begin alike, so a hash that leads the key settles most comparisons.
+    """
+    newest = rows.withColumn(KEY_HASH, F.xxhash64(*spec.keys)).groupBy(KEY_HASH, *spec.keys).agg(
         F.max(F.struct(spec.version, *spec.payload)).alias(NEWEST), F.sum(ROWS).alias(ROWS)
     )
     cols = [F.col(c) if c in spec.keys else F.col(f"{NEWEST}.{c}").alias(c) for c in (*spec.columns, spec.version)]

@@ -55,6 +55,14 @@ def test_sales_stream_equals_snapshot_across_restart(spark, small_dir, scratch_d
     _same(again, result)
 
 
+def test_rows_are_sorted_by_the_hash_of_their_key_first(spark, small_dir):
+    sales = maintain.versions(spark.read.parquet(f"{small_dir}/input_sales.parquet"), ENTITIES["sales"])
+    newest = maintain.newest_per_key(sales, ENTITIES["sales"])
+    plan = newest._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Sort [" in line]
+    assert sorts and all(f"Sort [{maintain.KEY_HASH}" in line for line in sorts)
+
+
 def test_batches_rewrite_only_touched_months(spark, scratch_dir):
     # Made-up sales rows: the second file restates one key of January only.
     cols = (
