@@ -71,6 +71,18 @@ def test_the_file_is_copied_from_written_rows_without_a_shuffle(spark, small_dir
     assert copy.exceptAll(sales).count() == 0 and sales.exceptAll(copy).count() == 0
 
 
+def test_snapshots_are_compressed_well_under_any_session(spark, small_dir, scratch_dir):
+    codec = "spark.sql.parquet.compression.codec"
+    before = spark.conf.get(codec)
+    spark.conf.set(codec, "snappy")
+    try:
+        refresh_tenant(spark, scratch_dir, input_root=small_dir, entities=["location"], single_file=False)
+    finally:
+        spark.conf.set(codec, before)
+    files = [n for n in os.listdir(f"{scratch_dir}/location/location_current") if n.endswith(".parquet")]
+    assert files and all(n.endswith(".zstd.parquet") for n in files)
+
+
 def test_single_file_export_of_empty_input_keeps_schema(spark, sf_dir, scratch_dir):
     empty = current_jobs.sales_current(spark, sf_dir).where("1 = 0")
     target = f"{scratch_dir}/sales/sales_current.parquet"
